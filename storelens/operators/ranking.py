@@ -61,6 +61,11 @@ def running_total(
     local = sliced.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0))).withColumn(
         "_slice_total", F.sum("_w").over(whole)
     )
+    # The slice boundaries come from sampling, which may differ between two
+    # evaluations; materialise the slices once so the offsets and the local
+    # sums describe the same partitioning.
+    ensure_checkpoint_dir(local.sparkSession)
+    local = local.checkpoint()
     slice_totals = local.groupBy("_slice").agg(F.first("_slice_total").alias("_slice_total"))
     prefix = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
