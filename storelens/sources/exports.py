@@ -71,6 +71,17 @@ class Exports:
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Exports":
+        """Exports held in DataFrames (for example, rows just received from
+        another system). Exports not given are empty tables of their declared
+        schema; given ones are checked against it."""
+        out = cls(spark, export_dir="", fmt="frames")
+        for name, schema in EXPORTS.items():
+            df = frames.get(name)
+            out._cache[name] = check_schema(df, name) if df is not None else spark.createDataFrame([], schema)
+        return out
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_export(self.spark, self.export_dir, name, self.fmt)
