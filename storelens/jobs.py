@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import measures, publish, quality, reports
+from storelens.plans import incremental, measures, publish, quality, reports
+from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
 from storelens.sources.sinks import fresh_run_dir, write_table
@@ -311,3 +312,73 @@ class _StoredModel:
         self.spark = m.spark
         for name in publish.STAR_TABLES:
             setattr(self, name, m.spark.read.parquet(f"{folder}/{name}"))
+
+
+# ---------------------------------------------------------------- incremental upserts
+
+def upsert_customers_incremental(spark, export_dir):
+    """Customer dimension kept by merging export batches by customer id:
+    initial load up to the median export time, later rows merged in three
+    batches (the last one twice)."""
+    raw = Exports(spark, export_dir).customers
+    return incremental.upsert_customers(
+        spark, raw, fresh_run_dir(spark, "customers"), incremental.median_time(raw, "exported_at")
+    )
+
+
+def upsert_orders_incremental(spark, export_dir):
+    """Order fact kept by merging load batches by order id: initial load up
+    to the median load time, later rows merged in three batches (the last one
+    twice)."""
+    raw = Exports(spark, export_dir).orders
+    return incremental.upsert_orders(spark, raw, fresh_run_dir(spark, "orders"), incremental.median_time(raw, "loaded_at"))
+
+
+# ---------------------------------------------------------------- cleaning steps
+# Each step returns the export after that step and every step before it, in
+# the cleaning order, so a single rule can be audited on its own.
+
+def clean_gender_case(spark, export_dir):
+    return star.standardise_customers(Exports(spark, export_dir).customers)
+
+
+def clean_trim_categories(spark, export_dir):
+    from pyspark.sql import functions as F
+
+    raw = Exports(spark, export_dir).products
+    return raw.withColumn("category", F.trim("category")).withColumn("sub_category", F.trim("sub_category"))
+
+
+def clean_canonical_categories(spark, export_dir):
+    return star.standardise_products(Exports(spark, export_dir).products)
+
+
+def dedupe_customers(spark, export_dir):
+    return star.dedupe_customers(star.standardise_customers(Exports(spark, export_dir).customers))
+
+
+def dedupe_products(spark, export_dir):
+    return model(spark, export_dir).dim_products
+
+
+def dedupe_orders(spark, export_dir):
+    return star.dedupe_orders(Exports(spark, export_dir).orders)
+
+
+def fill_customer_segment(spark, export_dir):
+    return model(spark, export_dir).dim_customers
+
+
+def fill_coupon_code(spark, export_dir):
+    from pyspark.sql import functions as F
+
+    deduped = star.dedupe_orders(Exports(spark, export_dir).orders)
+    return deduped.withColumn("coupon_code", F.coalesce(F.col("coupon_code"), F.lit(star.NO_COUPON)))
+
+
+def clean_order_date(spark, export_dir):
+    return model(spark, export_dir).fact_orders
+
+
+def drop_invalid_order_items(spark, export_dir):
+    return model(spark, export_dir).fact_order_items
