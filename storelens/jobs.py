@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import incremental, measures, publish, quality, reports
+from storelens.plans import grain, incremental, measures, publish, quality, reports
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -215,6 +215,15 @@ def latest_month_kpis(spark, export_dir):
     return measures.latest_month_kpis(model(spark, export_dir))
 
 
+def measures_by_any_grain(spark, export_dir):
+    """Every measure defined at any grain, by year and channel (see
+    :func:`storelens.plans.grain.measures` for other groupings). The cleaned
+    facts and dimensions are stored once first, since the evaluation reads
+    each fact in several aggregations."""
+    stored = publish.store_model(model(spark, export_dir), fresh_run_dir(spark, "star"))
+    return grain.measures_by_any_grain(stored)
+
+
 def marketing_measures_by_channel(spark, export_dir):
     return measures.marketing_measures_by_channel(model(spark, export_dir))
 

@@ -180,11 +180,11 @@ class StarModel:
         every fact date."""
         dates = [
             self.fact_orders.select(F.col("order_date").alias("d")),
-            self.exports.campaigns.select(F.col("start_date").alias("d")),
-            self.exports.campaigns.select(F.col("end_date").alias("d")),
-            self.exports.web_traffic.select(F.col("traffic_date").alias("d")),
-            self.exports.tickets.select(F.col("opened_date").alias("d")),
-            self.exports.tickets.select(F.col("resolved_date").alias("d")),
+            self.fact_marketing_campaigns.select(F.col("start_date").alias("d")),
+            self.fact_marketing_campaigns.select(F.col("end_date").alias("d")),
+            self.fact_website_traffic.select(F.col("traffic_date").alias("d")),
+            self.fact_support_tickets.select(F.col("opened_date").alias("d")),
+            self.fact_support_tickets.select(F.col("resolved_date").alias("d")),
         ]
         lo_hi = [d.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for d in dates]
         union = lo_hi[0]
@@ -292,3 +292,64 @@ class StarModel:
 
 def model_from_exports(spark, export_dir: str, fmt: str = "parquet") -> StarModel:
     return StarModel(Exports(spark, export_dir, fmt))
+
+
+#: The facts and dimensions a measure reads.
+MODEL_TABLES = (
+    "fact_orders", "fact_order_items", "fact_marketing_campaigns", "fact_website_traffic",
+    "fact_support_tickets", "dim_customers", "dim_products", "dim_channel",
+)
+
+
+class StoredModel(StarModel):
+    """The star schema read back from tables stored by
+    :func:`storelens.plans.publish.store_model`: cleaning and deduplication
+    ran once when they were written, and every later job starts from the
+    stored facts and dimensions."""
+
+    def __init__(self, spark, star_dir: str):
+        self.spark = spark
+        self.star_dir = star_dir.rstrip("/")
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.star_dir}/{name}")
+
+    @cached_property
+    def customers_clean(self) -> DataFrame:
+        return self.dim_customers
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._table("dim_customers")
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self._table("dim_products")
+
+    @cached_property
+    def dim_channel(self) -> DataFrame:
+        return self._table("dim_channel")
+
+    @cached_property
+    def orders_clean(self) -> DataFrame:
+        return self.fact_orders
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self._table("fact_orders")
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self._table("fact_order_items")
+
+    @cached_property
+    def fact_support_tickets(self) -> DataFrame:
+        return self._table("fact_support_tickets")
+
+    @cached_property
+    def fact_marketing_campaigns(self) -> DataFrame:
+        return self._table("fact_marketing_campaigns")
+
+    @cached_property
+    def fact_website_traffic(self) -> DataFrame:
+        return self._table("fact_website_traffic")

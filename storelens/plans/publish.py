@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.sources.exports import Exports
 from storelens.sources.schemas import EXPORTS
 from storelens.sources.sinks import write_table
-from storelens.plans.model import StarModel, invalid_product
+from storelens.plans.model import MODEL_TABLES, StarModel, StoredModel, invalid_product
 
 #: Order in which the star schema's tables are written.
 STAR_TABLES = [
@@ -71,3 +71,14 @@ def build_star_schema(m: StarModel, output_dir: str) -> DataFrame:
         counts.append((name, write_table(df, output_dir, name)))
         stored[name] = spark.read.parquet(f"{output_dir.rstrip('/')}/{name}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def store_model(m: StarModel, output_dir: str) -> StoredModel:
+    """Write the facts and dimensions of ``m`` under ``output_dir`` and
+    return the model read back from them. Jobs that read a fact several
+    times (one aggregation per fact and grouping) then scan the stored,
+    deduplicated table instead of repeating the cleaning in every branch."""
+    tables = m.tables()
+    for name in MODEL_TABLES:
+        tables[name].write.mode("overwrite").format("parquet").save(f"{output_dir.rstrip('/')}/{name}")
+    return StoredModel(m.spark, output_dir)
