@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, grain, incremental, measures, publish, quality, reports
+from storelens.plans import alerts, forecast, grain, incremental, measures, publish, quality, reports
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -224,6 +224,12 @@ def measures_by_any_grain(spark, export_dir):
     return grain.measures_by_any_grain(stored)
 
 
+def demand_forecast(spark, export_dir):
+    """Units per product category for the three months after the latest
+    order month, from a linear trend over the last twelve months."""
+    return forecast.demand_forecast(model(spark, export_dir))
+
+
 def revenue_anomaly_alerts(spark, export_dir):
     """Days and months whose live revenue, cancellations or opened tickets
     lie three or more standard deviations from the previous 28 days or six
