@@ -571,10 +571,17 @@ def _filter(df: DataFrame, where: Mapping[str, Sequence], attrs: Iterable[str])
     return df
 
 
-def _members(m: StarModel, attr: str) -> DataFrame:
-    """Distinct members of an attribute, from its dimension."""
+def _members(m: StarModel, attr: str, calendar) -> DataFrame:
+    """Distinct members of an attribute, from its dimension. Date members
+    are generated from the calendar's first and last day."""
     if attr in DATE_ATTRS:
-        return m.dim_date.select(_date_attr(attr, F.col("date")).alias(attr)).distinct()
+        first, last = calendar
+        if first is None:
+            return m.spark.range(0).select(F.lit(None).cast("date").alias(attr))
+        days = m.spark.range(1).select(
+            F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("date")
+        )
+        return days.select(_date_attr(attr, F.col("date")).alias(attr)).distinct()
     if attr in CUSTOMER_ATTRS:
         return m.dim_customers.select(attr).distinct()
     if attr in PRODUCT_ATTRS:
@@ -590,12 +597,12 @@ def _members(m: StarModel, attr: str) -> DataFrame:
     return m.fact_support_tickets.select(ISSUE_TYPE).distinct()
 
 
-def _repeat(df: DataFrame, m: StarModel, missing: list[str], where: Mapping[str, Sequence]) -> DataFrame:
+def _repeat(df: DataFrame, m: StarModel, missing: list[str], where: Mapping[str, Sequence], calendar) -> DataFrame:
     """Repeat each row across the members of ``missing`` attributes (those
     passing ``where``), joining a broadcast member list whose size is
     counted first."""
     for attr in missing:
-        members = _filter(_members(m, attr), where, [attr] if attr in where else [])
+        members = _filter(_members(m, attr, calendar), where, [attr] if attr in where else [])
         n = members.count()
         if n > MAX_REPEAT_MEMBERS:
             raise ValueError(
@@ -613,10 +620,10 @@ def _base_frames(
     by: Sequence[str],
     where: Mapping[str, Sequence],
     shift: int,
-    calendar_end,
+    calendar,
     suffix: str,
 ) -> list[DataFrame]:
-    views = _Views(m, calendar_end, shift)
+    views = _Views(m, calendar[1], shift)
     # Bases of one fact that group and filter on the same attributes share
     # one aggregation (one scan of the fact).
     groups: dict[tuple, list[str]] = {}
@@ -634,7 +641,7 @@ def _base_frames(
         rows = _filter(rows, where, filters)
         agg = rows.groupBy(*keys).agg(*[F.sum(b).alias(f"{b}{suffix}") for b in names])
         missing = [a for a in by if a not in keys]
-        frames.append(_repeat(agg, m, missing, where))
+        frames.append(_repeat(agg, m, missing, where, calendar))
     return frames
 
 
@@ -688,12 +695,15 @@ def measures(
     plain = [n for n in names if n in MEASURES]
     current = {b for n in plain for b in MEASURES[n][1]}
     prior = {b for n in plain for b in MEASURES[n][2]}
-    # The calendar's last day bounds prior-year and rolling periods; it is
-    # one row of minima and maxima over the fact dates.
-    calendar_end = m.date_bounds.first()["last_day"] if prior or REVENUE_3M_AVG in names else None
-    frames = _base_frames(m, current, by, where, 0, calendar_end, "")
+    # The calendar's first and last day bound prior-year and rolling periods
+    # and the date members; they are one row of minima and maxima over the
+    # fact dates, read once.
+    bounds = m.date_bounds.first()
+    calendar = (bounds["first_day"], bounds["last_day"])
+    calendar_end = calendar[1]
+    frames = _base_frames(m, current, by, where, 0, calendar, "")
     if prior and calendar_end is not None:
-        frames += _base_frames(m, prior, by, where, 12, calendar_end, "_py")
+        frames += _base_frames(m, prior, by, where, 12, calendar, "_py")
     value_cols = [*sorted(current), *[f"{b}_py" for b in sorted(prior)]]
 
     if frames:
