@@ -715,10 +715,12 @@ def measures(
         base = union.groupBy(*by).agg(*[F.max(c).alias(c) for c in value_cols]) if by else union.agg(
             *[F.max(c).alias(c) for c in value_cols]
         )
-        for c in value_cols:
-            kind = _value_type(c)
-            if kind is not None:
-                base = base.withColumn(c, F.col(c).cast(kind))
+        # One projection (not a withColumn per column, which re-analyses the
+        # whole plan each time).
+        base = base.select(
+            *by,
+            *[F.col(c) if _value_type(c) is None else F.col(c).cast(_value_type(c)).alias(c) for c in value_cols],
+        )
         out = base.select(*by, *[MEASURES[n][0]().alias(n) for n in plain])
     else:
         out = None
