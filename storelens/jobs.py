@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, forecast, grain, incremental, measures, publish, quality, reports
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, publish, quality, reports
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -224,6 +224,13 @@ def measures_by_any_grain(spark, export_dir):
     return grain.measures_by_any_grain(stored)
 
 
+def churn_prediction(spark, export_dir):
+    """Each customer's probability of placing no live order in the 90 days
+    after the latest order date (logistic regression trained on the
+    previous 90-day window)."""
+    return churn.churn_prediction(model(spark, export_dir))
+
+
 def demand_forecast(spark, export_dir):
     """Units per product category for the three months after the latest
     order month, from a linear trend over the last twelve months."""
