@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, publish, quality, reports
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, reports
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -231,6 +231,13 @@ def churn_prediction(spark, export_dir):
     return churn.churn_prediction(model(spark, export_dir))
 
 
+def marketing_mix_model(spark, export_dir):
+    """Per channel: baseline monthly revenue, marginal return on spend and
+    attributed revenue from a least-squares fit of monthly revenue of the
+    channel's customers on its monthly spend."""
+    return mix.marketing_mix_model(model(spark, export_dir))
+
+
 def demand_forecast(spark, export_dir):
     """Units per product category for the three months after the latest
     order month, from a linear trend over the last twelve months."""
