@@ -156,3 +156,19 @@ def test_brute_force_merch_revenue_by_country_month_category(spark):
             cst[key] = (cst[key] or 0) + qty * cost[pid]
     want = {k: (rev[k], cst[k]) for k in rev}
     assert got == want
+
+
+def test_grand_total_adds_up_and_dates_do_not_reach_customers(spark):
+    m = model(spark, raw_customers=[customer("C1", channel=1), customer("C2", channel=2), customer("C3", channel=2)],
+              raw_orders=[order(1, "C1", "2023-05-01 10:00:00", total=3), order(2, "C2", "2024-05-01 10:00:00", total=4),
+                          order(3, "C3", "2024-06-01 10:00:00", status="Cancelled", total=50)])
+    total = grain.measures(m, ["total_revenue", "total_orders", "customers_acquired"]).collect()
+    assert [(r["total_revenue"], r["total_orders"], r["customers_acquired"]) for r in total] == [
+        (Decimal("7.00"), 2, 3)
+    ]
+    by_year = as_dict(grain.measures(m, ["total_revenue", "customers_acquired"], by=["year"]),
+                      ["year"], ["total_revenue", "customers_acquired"])
+    # Customers carry no date: the count repeats on every calendar year.
+    assert by_year == {(2023,): (Decimal("3.00"), 3), (2024,): (Decimal("4.00"), 3)}
+    filtered = grain.measures(m, ["total_revenue", "customers_acquired"], where={"year": [2024]}).collect()
+    assert [(r["total_revenue"], r["customers_acquired"]) for r in filtered] == [(Decimal("4.00"), 3)]
