@@ -96,8 +96,8 @@ REACH = {
 
 @dataclass(frozen=True)
 class Base:
-    """A summable value of one fact: ``agg`` over the fact's rows, ignoring
-    the caller's filter and grouping on ``overrides``."""
+    """A summable value of one fact (its expression lives in the fact's
+    view), ignoring the caller's filter and grouping on ``overrides``."""
 
     fact: str
     overrides: frozenset = field(default_factory=frozenset)
