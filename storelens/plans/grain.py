@@ -406,39 +406,43 @@ class _Views:
 
     def lines(self, need: list[str], bases: list[str]) -> DataFrame:
         prod_attrs = [a for a in need if a in PRODUCT_ATTRS]
-        # Sum lines per order and product, then price them once per product:
-        # cost_price * units equals the sum of quantity * cost_price over the
-        # lines where both are present.
+        order_need = [a for a in need if a not in PRODUCT_ATTRS]
+        by_customer = CHANNEL in need or any(a in CUSTOMER_ATTRS for a in need)
+        # Lines are summed per order and product, take their order's status,
+        # date and attributes (order ids are unique), and are then summed per
+        # product and order-side keys, so a best-selling product reaches the
+        # product join as a few partial sums, not as all of its lines.
         per_op = self.m.fact_order_items.groupBy("order_id", "product_id").agg(
             F.sum("line_total").alias("rev"), F.sum("quantity").alias("units")
         )
-        prod = self.m.dim_products.select("product_id", *prod_attrs, "cost_price", "list_price")
-        priced = per_op.join(prod, "product_id", "left").groupBy("order_id", *prod_attrs).agg(
-            F.sum("rev").alias("rev"),
-            F.sum(F.col("units") * F.col("cost_price")).alias("cost"),
-            F.sum(F.col("units") * F.col("list_price")).alias("gross"),
-        )
-        order_need = [a for a in need if a not in PRODUCT_ATTRS]
-        # A line takes its order's date; in a prior-year pass, lines of
-        # missing or undated orders have no value.
+        # In a prior-year pass, lines of missing or undated orders have no
+        # value.
         o = self._dated(self.m.fact_orders, "order_date")
         orders = o.select(
             "order_id",
-            "customer_id",
+            *(["customer_id"] if by_customer else []),
             F.col("order_status").alias("_status"),
             *self._date_columns("order_date", order_need),
             *self._order_attrs(order_need),
         )
         how = "inner" if self.shift else "left"
-        joined = priced.join(orders, "order_id", how).drop("order_id")
+        joined = per_op.join(orders, "order_id", how)
         kept = measure_kept("_status")
+        order_keys = [c for c in joined.columns if c in order_need]
+        per_product = joined.groupBy("product_id", *(["customer_id"] if by_customer else []), *order_keys).agg(
+            F.sum(F.when(kept, F.col("rev"))).alias("rev"), F.sum(F.when(kept, F.col("units"))).alias("units")
+        )
+        # cost_price * units equals the sum of quantity * cost_price over the
+        # kept lines where both are present.
+        prod = self.m.dim_products.select("product_id", *prod_attrs, "cost_price", "list_price")
+        priced = per_product.join(prod, "product_id", "left")
         exprs = {
-            "merch_revenue": F.when(kept, F.col("rev")),
-            "merch_cost": F.when(kept, F.col("cost")),
-            "gross_revenue": F.when(kept, F.col("gross")),
+            "merch_revenue": F.col("rev"),
+            "merch_cost": F.col("units") * F.col("cost_price"),
+            "gross_revenue": F.col("units") * F.col("list_price"),
         }
-        keys = [c for c in joined.columns if c in need]
-        row = joined.select("customer_id", *keys, *[exprs[b].alias(b) for b in bases])
+        keys = [c for c in priced.columns if c in need]
+        row = priced.select(*(["customer_id"] if by_customer else []), *keys, *[exprs[b].alias(b) for b in bases])
         return self._through_customer(row, need, bases)
 
     def campaigns(self, need: list[str], bases: list[str]) -> DataFrame:
