@@ -38,8 +38,8 @@ def near_duplicates(
     """Groups of documents linked by fingerprints at most ``max_distance`` bits apart.
 
     Returns a row per input row: the id, ``key`` (of id and text), ``fingerprint``
-    (signed long) and ``component_id``, the smallest id among all documents
-    reachable over links. Null ids join groups but never name one, unless every
+    (signed long), ``component`` (a fingerprint that stands for the group) and
+    ``component_id``, the smallest id among all documents reachable over links. Null ids join groups but never name one, unless every
     id of the group is null. Texts without words share fingerprint 0. Repeated
     rows stay repeated.
     """
@@ -55,8 +55,21 @@ def near_duplicates(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least_id"
     )
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = stored(rooted.join(named, "root").select("fingerprint", "component_id"))
-    return prints.join(names, "fingerprint").select(F.col("id").alias(id_col), "key", "fingerprint", "component_id")
+    names = stored(rooted.join(named, "root").select("fingerprint", F.col("root").alias("component"), "component_id"))
+    return prints.join(names, "fingerprint").select(F.col("id").alias(id_col), "key", "fingerprint", "component", "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that repeat id and text are one document; null ids come last.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
+    first = F.min(F.struct(F.isnull(id_col), id_col, "key"))["key"]
+    kept = stored(groups.groupBy("component").agg(first.alias("key")).select(F.col("key.a").alias("_a"), F.col("key.b").alias("_b")))
+    key = row_key(docs[id_col], docs[text_col])
+    keyed = docs.select("*", key["a"].alias("_a"), key["b"].alias("_b"))
+    return keyed.join(kept, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).select(*docs.columns)
 
 
 def links(prints: DataFrame, max_distance: int) -> DataFrame:
