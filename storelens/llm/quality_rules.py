@@ -54,7 +54,9 @@ def quality_rules(
     already named ``into`` is replaced.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    stats = _let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda words: _statistics(text, words))
+    counts = F.array(*[F.regexp_count(text, F.lit(c)) for c in (*CLASSES, SYMBOL)])
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    stats = _let(words, lambda w: _let(counts, lambda c: _statistics(text, w, c)))
     described = docs.select(*[docs[c] for c in docs.columns if c != into], stats.alias(into))
     s = F.col(into)
     base_failed = (s.n_words < 20) | (100 * s.n_repeat_words > 30 * s.n_words)
@@ -64,19 +66,18 @@ def quality_rules(
     return described.withColumn(into, verdicts.dropFields("n_chars"))
 
 
-def _statistics(text: Column, words: Column) -> Column:
+def _statistics(text: Column, words: Column, counts: Column) -> Column:
     n_chars = F.length(text)
-    counts = [F.regexp_count(text, F.lit(c)) for c in CLASSES]
     n_words = F.size(words).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(WORD)))
     return F.struct(
         n_words.alias("n_words"),
-        (n_chars - counts[0]).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        (n_chars - F.get(counts, F.lit(0))).cast("long").alias("word_chars"),
+        F.get(counts, F.lit(len(CLASSES))).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(words).cast("long").alias("n_repeat_words"),
         n_chars.alias("n_chars"),
-        _distance(counts, n_chars, list(CLASSES.values())).alias("class_distance"),
+        _distance(F.slice(counts, 1, len(CLASSES)), n_chars, list(CLASSES.values())).alias("class_distance"),
         _language_distance(words).alias("word_distance"),
     )
 
@@ -111,7 +112,7 @@ def _language_distance(words: Column) -> Column:
     def nearest(found: Column) -> Column:
         return F.least(
             *[
-                _distance([F.size(found) - F.size(F.array_remove(found, w)) for w in reference], F.size(words), list(reference.values()))
+                _distance(F.array(*[F.size(found) - F.size(F.array_remove(found, w)) for w in reference]), F.size(words), list(reference.values()))
                 for reference in COMMON_WORDS.values()
             ]
         )
@@ -119,15 +120,20 @@ def _language_distance(words: Column) -> Column:
     return _let(common, nearest)
 
 
-def _distance(counts: Sequence[Column], total: Column, reference: Sequence[float]) -> Column:
+def _distance(counts: Column, total: Column, reference: Sequence[float]) -> Column:
     """Jensen-Shannon distance between the shares ``counts / total`` and ``reference``, each with its remainder."""
-    shares = [count / F.greatest(total, F.lit(1)) for count in counts]
-    rest = F.greatest(F.lit(1.0) - sum(shares[1:], shares[0]), F.lit(0.0))
-    terms = [
-        F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0) + q * F.log2(2 * q / (p + q))
-        for p, q in zip([*shares, rest], [*reference, 1 - sum(reference)], strict=True)
-    ]
-    return F.sqrt(F.greatest(sum(terms[1:], terms[0]) / 2, F.lit(0.0)))
+    places = range(len(reference))
+
+    def divergence(shares: Column) -> Column:
+        pairs = [(F.get(shares, F.lit(i)), q) for i, q in enumerate([*reference, 1 - sum(reference)])]
+        terms = [F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0) + q * F.log2(2 * q / (p + q)) for p, q in pairs]
+        return F.sqrt(F.greatest(sum(terms[1:], terms[0]) / 2, F.lit(0.0)))
+
+    def shares(c: Column) -> Column:
+        each = [F.get(c, F.lit(i)) / F.greatest(total, F.lit(1)) for i in places]
+        return F.array(*each, F.greatest(F.lit(1.0) - sum(each[1:], each[0]), F.lit(0.0)))
+
+    return _let(_let(counts, shares), divergence)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
