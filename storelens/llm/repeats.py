@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from storelens.llm.tables import row_key, stored
 
-GRAM = 16
 #: Windows in a run and windows looked at together, at most.
 LONGEST_RUN, SLICE = 4096, 1 << 20
 #: Bytes of text in a task's suffix array; runs of one name that share a suffix array.
@@ -102,11 +101,18 @@ def _runs(length: int):
 
 
 def window_runs(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, bool]]:
-    """(name, print, start, windows, dense) of each run in one text."""
-    wide = length - GRAM + 1
+    """(name, print, start, windows, dense) of each run in one text.
+
+    Names come from strings of about a third of a window. Shorter ones would make
+    fewer runs, but also give a name in common to texts that share only phrases.
+    """
+    gram = 16
+    while 6 * gram <= length:
+        gram *= 2
+    wide = length - gram + 1
     for offset in range(0, len(data) - length + 1, SLICE):
         part = np.frombuffer(data[offset : offset + SLICE + length - 1], np.uint8).astype(np.uint64)
-        hashes = gram_hashes(part)
+        hashes = gram_hashes(part, gram)
         names, width = hashes, 1
         while 2 * width <= wide:
             names, width = np.minimum(names[:-width], names[width:]), 2 * width
@@ -122,14 +128,15 @@ def window_runs(data: bytes, length: int) -> Iterator[tuple[int, int, int, int,
             yield int(name.view(np.int64)), xxhash.xxh3_64_intdigest(text) - (1 << 63), offset + start, end - start, dense
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of each string of ``GRAM`` bytes."""
-    two = data[:-1] | data[1:] << np.uint64(8)
-    four = two[:-2] | two[2:] << np.uint64(16)
-    eight = four[:-4] | four[4:] << np.uint64(32)
-    mixed = (eight[:-8] ^ eight[:-8] >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + eight[8:]
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ mixed >> np.uint64(32)
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of each string of ``gram`` bytes, a power of two from 16 on."""
+    hashes, width = data, 1
+    while width < 8:
+        hashes, width = hashes[:-width] | hashes[width:] << np.uint64(8 * width), 2 * width
+    while width < gram:
+        mixed = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes, width = mixed[:-width] * np.uint64(0xBF58476D1CE4E5B9) + mixed[width:], 2 * width
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def _repeated_windows(rows: DataFrame, kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
