@@ -24,8 +24,8 @@ from storelens.llm.tables import row_key, stored
 
 #: Windows in a run and windows looked at together, at most.
 LONGEST_RUN, SLICE = 4096, 1 << 20
-#: Bytes of text in a task's suffix array; runs of one name that share a suffix array.
-TASK_BYTES, NAME_RUNS = 1 << 20, 256
+#: Bytes of text in a task's suffix array as a rule, and of one name's runs at most.
+TASK_BYTES, NAME_BYTES = 1 << 20, 4 << 20
 RUN = "name long, print long, start long, windows long, dense boolean"
 
 
@@ -141,12 +141,12 @@ def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 
 def _repeated_windows(rows: DataFrame, kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """For each kind of run, ``found``: the stretches of its windows that repeat in other runs or within it."""
-    sizes = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.sum(F.col("windows") + length).alias("bytes")))
+    sizes = stored(kinds.groupBy("name").agg(F.sum(F.col("windows") + length).alias("bytes")))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     wanted = kinds.join(sizes, "name").select(
         F.col("first.a").alias("a"),
         F.col("first.b").alias("b"),
-        F.struct("name", "print", "windows", "first", (F.col("kinds") > NAME_RUNS).alias("many")).alias("run"),
+        F.struct("name", "print", "windows", "first", (F.col("bytes") > NAME_BYTES).alias("many")).alias("run"),
     )
     texts = rows.select(F.col("key.a").alias("a"), F.col("key.b").alias("b"), F.col("text").cast("binary").alias("data")).dropDuplicates(["a", "b"])
     runs = stored(
