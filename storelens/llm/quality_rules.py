@@ -57,13 +57,17 @@ def quality_rules(
     counts = F.array(*[F.regexp_count(text, F.lit(c)) for c in (*CLASSES, SYMBOL)])
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     stats = _let(words, lambda w: _let(counts, lambda c: _statistics(text, w, c)))
-    described = docs.select(*[docs[c] for c in docs.columns if c != into], stats.alias(into))
-    s = F.col(into)
-    base_failed = (s.n_words < 20) | (100 * s.n_repeat_words > 30 * s.n_words)
-    near_classes = (s.n_chars < class_least_chars) | (s.class_distance <= class_distance)
-    near_words = (s.n_words < word_least_words) | (s.word_distance <= word_distance)
-    verdicts = s.withField("base_failed", base_failed).withField("kept", ~base_failed & near_classes & near_words)
-    return described.withColumn(into, verdicts.dropFields("n_chars"))
+
+    def judge(s: Column) -> Column:
+        base_failed = (s["n_words"] < 20) | (100 * s["n_repeat_words"] > 30 * s["n_words"])
+        near_classes = (s["n_chars"] < class_least_chars) | (s["class_distance"] <= class_distance)
+        near_words = (s["n_words"] < word_least_words) | (s["word_distance"] <= word_distance)
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"]
+        kept = ~base_failed & near_classes & near_words
+        return F.struct(*[s[n].alias(n) for n in names], base_failed.alias("base_failed"), kept.alias("kept"))
+
+    # one expression, so that a filter on the verdict does not repeat the work for each field it looks at
+    return docs.select(*[docs[c] for c in docs.columns if c != into], _let(stats, judge).alias(into))
 
 
 def _statistics(text: Column, words: Column, counts: Column) -> Column:
