@@ -15,7 +15,7 @@ from storelens.plans import alerts, churn, forecast, grain, incremental, measure
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
-from storelens.sources.sinks import fresh_run_dir, write_table
+from storelens.sources.sinks import OUTPUT_DIR_CONF, fresh_run_dir, write_table
 
 
 def model(spark: SparkSession, export_dir: str) -> StarModel:
@@ -38,8 +38,13 @@ def load_raw_exports(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Publish the cleaned star schema and report each table's stored rows."""
-    return publish.build_star_schema(model(spark, export_dir), fresh_run_dir(spark, "star"))
+    """Publish the cleaned star schema and report each table's stored rows.
+
+    With ``storelens.output.dir`` set, the tables are in its folder ``star`` and
+    each run replaces those of the last."""
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    folder = f"{configured.rstrip('/')}/star" if configured else fresh_run_dir(spark, "star")
+    return publish.build_star_schema(model(spark, export_dir), folder)
 
 
 def fact_orders(spark, export_dir):

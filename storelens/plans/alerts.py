@@ -76,8 +76,10 @@ def _score(series: DataFrame, grain: str, lookback: int, threshold: float) -> Da
         F.avg("value").over(w).alias("baseline_mean"),
         F.stddev_samp("value").over(w).alias("baseline_std"),
     )
-    full = (F.col("_n") == F.lit(lookback)) & (F.col("baseline_std") > 0)
-    z = F.when(full, (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std"))
+    # a history without any variation still has to score a jump
+    flat = F.greatest(0.01 * F.abs("baseline_mean"), F.lit(1.0))
+    spread = F.when(F.col("baseline_std") > 0, F.col("baseline_std")).otherwise(flat)
+    z = F.when(F.col("_n") == F.lit(lookback), (F.col("value") - F.col("baseline_mean")) / spread)
     return scored.select(
         "metric",
         F.lit(grain).alias("grain"),

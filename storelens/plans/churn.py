@@ -44,6 +44,10 @@ FEATURES = [
 ]
 
 
+#: The customer id that stands for unknown buyers; not a person.
+PLACEHOLDER_CUSTOMER = "UNKNOWN"
+
+
 def latest_order_date(m: StarModel) -> dt.date | None:
     """The latest order date: one scalar."""
     return m.fact_orders.agg(F.max("order_date")).first()[0]
@@ -64,7 +68,7 @@ def features_as_of(m: StarModel, as_of: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.avg("satisfaction_score").cast("double").alias("avg_satisfaction"),
     )
-    customers = m.dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id", "signup_date")
+    customers = m.dim_customers.where(F.col("customer_id") != F.lit(PLACEHOLDER_CUSTOMER)).select("customer_id", "signup_date")
     joined = customers.join(orders, "customer_id", "left").join(tickets, "customer_id", "left")
     since_signup = F.greatest(F.datediff(day, F.col("signup_date")), F.lit(0))
     return joined.select(
@@ -83,7 +87,8 @@ def features_as_of(m: StarModel, as_of: dt.date) -> DataFrame:
 
 def training_set(m: StarModel, cutoff: dt.date, horizon_days: int) -> DataFrame:
     """Features as of ``cutoff`` with ``churned`` = 1.0 when the customer
-    places no live order in the ``horizon_days`` after it."""
+    places no live order in the ``horizon_days`` after it. Only customers who
+    had signed up by then are in it."""
     end = cutoff + dt.timedelta(days=horizon_days)
     after = (
         m.fact_orders.where(measure_live() & (F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(end)))
@@ -91,7 +96,9 @@ def training_set(m: StarModel, cutoff: dt.date, horizon_days: int) -> DataFrame:
         .distinct()
         .withColumn("_active", F.lit(1))
     )
-    return features_as_of(m, cutoff).join(after, "customer_id", "left").select(
+    known = m.dim_customers.where(F.coalesce(F.col("signup_date") <= F.lit(cutoff), F.lit(True))).select("customer_id")
+    features = features_as_of(m, cutoff).join(known, "customer_id", "left_semi")
+    return features.join(after, "customer_id", "left").select(
         "*", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0).alias("churned")
     ).drop("_active")
 

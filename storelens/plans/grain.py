@@ -47,8 +47,8 @@ MONEY_SUM = "decimal(28,2)"
 WIDE_MONEY = "decimal(38,2)"
 PLACEHOLDER_CUSTOMER = "UNKNOWN"
 
-#: Largest member list broadcast to repeat a value across an attribute.
-MAX_REPEAT_MEMBERS = 100_000
+#: Largest member list that is broadcast to repeat a value across attributes.
+BROADCAST_MEMBERS = 100_000
 
 # ------------------------------------------------------------- attributes
 
@@ -601,20 +601,33 @@ def _members(m: StarModel, attr: str, calendar) -> DataFrame:
     return m.fact_support_tickets.select(ISSUE_TYPE).distinct()
 
 
+def _joint_members(m: StarModel, attrs: list[str], calendar) -> DataFrame:
+    """The combinations of ``attrs``, all of one dimension, that exist."""
+    if len(attrs) == 1:
+        return _members(m, attrs[0], calendar)
+    if attrs[0] in DATE_ATTRS:
+        days = _members(m, "date", calendar)
+        return days.select(*[_date_attr(a, F.col("date")).alias(a) for a in attrs]).distinct()
+    if attrs[0] in CUSTOMER_ATTRS:
+        return m.dim_customers.select(*attrs).distinct()
+    if attrs[0] in PRODUCT_ATTRS:
+        return m.dim_products.select(*attrs).distinct()
+    buckets = delivery_bucket("delivery_days", NULL_FIRST).alias("delivery_bucket")
+    return m.fact_orders.select(*[buckets if a == "delivery_bucket" else a for a in attrs]).distinct()
+
+
 def _repeat(df: DataFrame, m: StarModel, missing: list[str], where: Mapping[str, Sequence], calendar) -> DataFrame:
     """Repeat each row across the members of ``missing`` attributes (those
-    passing ``where``), joining a broadcast member list whose size is
-    counted first."""
+    passing ``where``). Attributes of one dimension are taken together, so
+    that no row pairs values that never occur together."""
+    groups: dict[tuple, list[str]] = {}
     for attr in missing:
-        members = _filter(_members(m, attr, calendar), where, [attr] if attr in where else [])
-        n = members.count()
-        if n > MAX_REPEAT_MEMBERS:
-            raise ValueError(
-                f"{attr} has {n} members; a measure that cannot reach it would repeat over all of them"
-            )
-        df = df.withColumn("_one", F.lit(1)).join(
-            F.broadcast(members.withColumn("_one", F.lit(1))), "_one"
-        ).drop("_one")
+        whole = next((g for g in (DATE_ATTRS, CUSTOMER_ATTRS, PRODUCT_ATTRS, ORDER_ATTRS) if attr in g), (attr,))
+        groups.setdefault(whole, []).append(attr)
+    for attrs in groups.values():
+        members = _filter(_joint_members(m, attrs, calendar), where, [a for a in attrs if a in where])
+        few = members.limit(BROADCAST_MEMBERS + 1).count() <= BROADCAST_MEMBERS
+        df = df.crossJoin(F.broadcast(members) if few else members)
     return df
 
 

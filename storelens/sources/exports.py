@@ -52,6 +52,7 @@ def read_export(spark: SparkSession, export_dir: str, name: str, fmt: str = "par
         return (
             spark.read.schema(EXPORTS[name])
             .option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .csv(_path(export_dir, name, fmt))
         )
