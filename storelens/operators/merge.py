@@ -1,11 +1,15 @@
 """Merge batches into a stored table by key.
 
-Without a table format that supports ``MERGE``, an upsert is written as a
-dynamic partition overwrite: the stored table is partitioned by a hash bucket
-of the key, a batch reads only the buckets it touches, re-applies the
-table's survivor rule to (stored rows + batch rows) and overwrites those
-buckets. Because the rule picks one row per key from a set, merging the same
-batch again selects the same rows: a replayed batch changes nothing.
+The table is a folder of numbered versions. A merge only appends the batch to
+the newest version, so its cost grows with the batch and not with the table,
+and no stored file is ever replaced. Readers apply the table's survivor rule,
+which picks one row per key from a set of rows: a batch that is merged again,
+or in part before a stop and then in full, selects the same rows.
+
+:func:`compact` writes the surviving rows as the next version. A version
+counts once Spark has marked its write as finished, so readers see the old one
+until then. Older versions stay until their owner removes them. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,57 +17,50 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from storelens.sources.sinks import ensure_checkpoint_dir
 
-BUCKET = "_bucket"
+def _versions(spark: SparkSession, path: str, finished: bool) -> list[int]:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{path}/version=*/_SUCCESS" if finished else f"{path}/version=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() if finished else f.getPath() for f in found]
+    return [int(folder.getName().removeprefix("version=")) for folder in folders]
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _newest(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version."""
+    finished = _versions(spark, path, finished=True)
+    return f"{path}/version={max(finished)}" if finished else None
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def store_version(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` as the newest version of the table at ``path``."""
+    number = max(_versions(rows.sparkSession, path, finished=False), default=0) + 1
+    rows.write.parquet(f"{path}/version={number}")
 
 
-def initial_load(rows: DataFrame, path: str, key: str, survivor: Callable[[DataFrame], DataFrame], buckets: int) -> None:
-    """Create the stored table from ``rows`` under the survivor rule."""
-    _write(survivor(rows).withColumn(BUCKET, bucket_of(key, buckets)), path, "overwrite")
+def merge_batch(batch: DataFrame, path: str) -> None:
+    """Add ``batch`` to the table at ``path``, which need not exist yet."""
+    newest = _newest(batch.sparkSession, path)
+    if newest:
+        batch.write.mode("append").parquet(newest)
+    else:
+        store_version(batch, path)
 
 
-def merge_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    key: str,
-    survivor: Callable[[DataFrame], DataFrame],
-    buckets: int,
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType, survivor: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per key under the survivor rule; no rows if nothing is stored."""
+    newest = _newest(spark, path)
+    rows = spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
+    return survivor(rows)
+
+
+def compact(
+    spark: SparkSession, path: str, schema: StructType, survivor: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge ``batch`` into the stored table at ``path`` by ``key``.
-
-    Only buckets present in the batch are read (the join on the partition
-    column lets Spark prune the others) and rewritten. The merged rows are
-    checkpointed before the overwrite, so the write never reads the files it
-    replaces.
-    """
-    incoming = batch.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.schema(incoming.schema).parquet(path).join(touched, BUCKET, "left_semi")
-    merged = survivor(stored.unionByName(incoming))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    _write(merged, path, "overwrite")
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored rows (``schema`` without the bucket column)."""
-    full = StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
-    return spark.read.schema(full).parquet(path).drop(BUCKET)
+    """Store the surviving rows alone as the next version. To be run now and
+    then, as merged batches make reads slower."""
+    store_version(read_stored(spark, path, schema, survivor), path)

@@ -16,6 +16,8 @@ as any other after the monthly reduction.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,22 @@ def _month_index(col: str) -> F.Column:
     return F.year(col) * 12 + F.month(col) - 1
 
 
-def monthly_units(m: StarModel, level: str = CATEGORY) -> DataFrame:
-    """(level, month_start, units): live units per group and month, dense
-    from each group's first month to the latest month with any order."""
-    lines = m.fact_order_items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
-    orders = m.fact_orders.where(measure_live() & F.col("order_date").isNotNull()).select(
+def _live_orders(m: StarModel) -> DataFrame:
+    return m.fact_orders.where(measure_live() & F.col("order_date").isNotNull()).select(
         "order_id", F.trunc("order_date", "month").alias("month_start")
     )
-    per_product = lines.join(orders, "order_id", "inner").groupBy("product_id", "month_start").agg(
+
+
+def latest_month(m: StarModel) -> dt.date | None:
+    """The latest month with a live order; None without any."""
+    return _live_orders(m).agg(F.max("month_start")).first()[0]
+
+
+def monthly_units(m: StarModel, last_month: dt.date | None, level: str = CATEGORY) -> DataFrame:
+    """(level, month_start, units): live units per group and month, dense
+    from each group's first month to ``last_month``."""
+    lines = m.fact_order_items.select("order_id", "product_id", F.col("quantity").alias("units"))
+    per_product = lines.join(_live_orders(m), "order_id", "inner").groupBy("product_id", "month_start").agg(
         F.sum("units").alias("units")
     )
     if level == CATEGORY:
@@ -49,11 +59,9 @@ def monthly_units(m: StarModel, level: str = CATEGORY) -> DataFrame:
         per_group = per_product
     else:
         raise ValueError(f"unknown level {level!r}")
-    # The latest order month is one scalar, read once.
-    last_month = orders.agg(F.max("month_start")).first()[0]
     firsts = per_group.groupBy(level).agg(F.min("month_start").alias("first_month"))
     spine = firsts.select(
-        level, F.explode(F.sequence("first_month", F.lit(last_month), F.expr("interval 1 month"))).alias("month_start")
+        level, F.explode(F.sequence("first_month", F.lit(last_month).cast("date"), F.expr("interval 1 month"))).alias("month_start")
     )
     sold = per_group.select(F.col(level).alias("_g"), F.col("month_start").alias("_m"), "units")
     cond = [F.col(level).eqNullSafe(F.col("_g")), F.col("month_start") == F.col("_m")]
@@ -65,11 +73,9 @@ def demand_forecast(m: StarModel, level: str = CATEGORY, horizon: int = 3, histo
     """(level, month_start, forecast_units, history_months, slope_per_month):
     a linear-trend forecast for each of ``horizon`` months after the latest
     order month, fitted to each group's last ``history`` months."""
-    units = monthly_units(m, level).withColumn("t", _month_index("month_start"))
-    # Every group's spine ends at the latest order month.
-    t_last = units.agg(F.max("t")).first()[0]
-    if t_last is None:
-        t_last = 0
+    last_month = latest_month(m)
+    units = monthly_units(m, last_month, level).withColumn("t", _month_index("month_start"))
+    t_last = last_month.year * 12 + last_month.month - 1 if last_month else 0
     recent = units.where(F.col("t") > F.lit(t_last - history)).withColumn("t_last", F.lit(t_last))
     sums = recent.groupBy(level, "t_last").agg(
         F.count(F.lit(1)).cast("double").alias("n"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import micros_since_epoch, timestamp_from_micros
-from storelens.operators.merge import initial_load, merge_batch, read_stored
+from storelens.operators.merge import merge_batch, read_stored, store_version
 from storelens.plans.model import (
     DIM_CUSTOMERS_COLUMNS,
     FACT_ORDERS_COLUMNS,
@@ -25,9 +25,6 @@ from storelens.plans.model import (
     standardise_customers,
 )
 
-DEFAULT_BUCKETS = 64
-
-
 def customers_view(stored: DataFrame) -> DataFrame:
     """Dimension columns of a stored customer table."""
     return stored.withColumn(
@@ -73,17 +70,16 @@ def upsert_customers(
     table_dir: str,
     cutoff,
     batches: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Build the stored customer table from rows exported up to ``cutoff``,
     merge the later rows batch by batch (the last batch twice, as a replay
     would), and return the customer dimension read back from storage."""
     rows = standardise_customers(raw_customers)
     initial, later = split_by_time(rows, "exported_at", cutoff, batches)
-    initial_load(initial, table_dir, "customer_id", dedupe_customers, buckets)
+    store_version(dedupe_customers(initial), table_dir)
     for batch in [*later, later[-1]]:
-        merge_batch(spark, batch, table_dir, "customer_id", dedupe_customers, buckets)
-    return customers_view(read_stored(spark, table_dir, rows.schema))
+        merge_batch(batch, table_dir)
+    return customers_view(read_stored(spark, table_dir, rows.schema, dedupe_customers))
 
 
 def upsert_orders(
@@ -92,16 +88,15 @@ def upsert_orders(
     table_dir: str,
     cutoff,
     batches: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Build the stored order table from rows loaded up to ``cutoff``, merge
     the later rows batch by batch (the last batch twice), and return the order
     fact read back from storage."""
     initial, later = split_by_time(raw_orders, "loaded_at", cutoff, batches)
-    initial_load(initial, table_dir, "order_id", dedupe_orders, buckets)
+    store_version(dedupe_orders(initial), table_dir)
     for batch in [*later, later[-1]]:
-        merge_batch(spark, batch, table_dir, "order_id", dedupe_orders, buckets)
-    return orders_view(read_stored(spark, table_dir, raw_orders.schema))
+        merge_batch(batch, table_dir)
+    return orders_view(read_stored(spark, table_dir, raw_orders.schema, dedupe_orders))
 
 
 def median_time(rows: DataFrame, column: str):

@@ -176,9 +176,9 @@ def unattributed_revenue_by_year(m: StarModel, placeholder: str = PLACEHOLDER_CU
     unattributed = (
         live_orders(m)
         .where(F.col("customer_id") == F.lit(placeholder))
-        .join(placeholder_member, "customer_id", "left_semi")
-        .groupBy(F.year("order_date").alias("order_year"))
+        .groupBy("customer_id", F.year("order_date").alias("order_year"))
         .agg(F.sum("order_total").alias("unattributed_revenue"))
+        .join(placeholder_member, "customer_id", "left_semi")
     )
     out = yearly.join(unattributed, "order_year", "left")
     return out.select(

@@ -55,13 +55,13 @@ def data_quality_summary(m: StarModel) -> DataFrame:
 def _failing(many: DataFrame, key: str, one: DataFrame, one_key: str, null_fails: bool) -> DataFrame:
     """rows_checked = rows of ``many``; rows_failing = rows whose ``key`` has
     no match in ``one`` (NULL keys fail only when ``null_fails``)."""
-    members = one.select(F.col(one_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    tagged = many.select(F.col(key).alias("_k")).join(
-        members.withColumn("_hit", F.lit(True)), "_k", "left"
-    )
+    members = one.select(F.col(one_key).alias("_k"), F.lit(True).alias("_hit")).where(F.col("_k").isNotNull()).distinct()
+    # Counted per key first: a key that many rows share is joined once.
+    keys = many.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).join(members, "_k", "left")
     miss = F.col("_hit").isNull() & (F.col("_k").isNotNull() | F.lit(null_fails))
-    return tagged.agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.count(F.when(miss, 1)).alias("rows_failing")
+    return keys.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(miss, F.col("_n"))), F.lit(0)).alias("rows_failing"),
     )
 
 
@@ -106,13 +106,13 @@ def dq_unattributed_channel(m: StarModel) -> DataFrame:
     """Customers without an acquisition channel and the live orders and
     revenue they carry."""
     no_channel = m.dim_customers.where(F.col("acquisition_channel_key").isNull())
-    live = m.fact_orders.where(report_live()).join(
+    per_customer = m.fact_orders.where(report_live()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_o"), F.sum("order_total").alias("_r")
+    )
+    live = per_customer.join(
         no_channel.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id", "left_semi"
     )
-    # One pass over both inputs: customer rows carry 1 in _c, order rows in _o.
-    tagged = no_channel.select(
-        F.lit(1).alias("_c"), F.lit(0).alias("_o"), F.lit(None).cast("decimal(18,2)").alias("_r")
-    ).unionByName(live.select(F.lit(0).alias("_c"), F.lit(1).alias("_o"), F.col("order_total").alias("_r")))
+    tagged = no_channel.select(F.lit(1).alias("_c")).unionByName(live.select("_o", "_r"), allowMissingColumns=True)
     return tagged.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("customers_without_channel"),
         F.coalesce(F.sum("_o"), F.lit(0)).cast("long").alias("orders"),

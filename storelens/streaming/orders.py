@@ -9,18 +9,14 @@ micro-batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens.functions.calendar import month_label
 from storelens.functions.status import CANCELLED
-from storelens.operators.merge import initial_load, merge_batch, read_stored
-from storelens.plans.incremental import DEFAULT_BUCKETS, orders_view
-from storelens.plans.model import ORDER_TIES, dedupe_orders
+from storelens.operators.merge import merge_batch, read_stored, store_version
+from storelens.plans.incremental import orders_view
+from storelens.plans.model import dedupe_orders
 from storelens.sources.schemas import RAW_ORDERS
 
 
@@ -37,18 +33,15 @@ def ingest_orders(
     table_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = 1,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Run the order stream until the landing folder is drained, upserting
     each micro-batch into the order table at ``table_dir`` by order_id under
     the order-fact rule (latest order timestamp, fixed tie order). Late rows
     are never dropped: there is no watermark, the merge decides by the rule.
     Returns the order fact read back from the table."""
-    if not _table_exists(spark, table_dir):
-        initial_load(spark.createDataFrame([], RAW_ORDERS), table_dir, "order_id", dedupe_orders, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table_dir, "order_id", dedupe_orders, buckets)
+        merge_batch(batch, table_dir)
 
     query = (
         order_stream(spark, landing_dir, files_per_batch)
@@ -58,81 +51,7 @@ def ingest_orders(
         .start()
     )
     query.awaitTermination()
-    return orders_view(read_stored(spark, table_dir, RAW_ORDERS))
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-# ------------------------------------------------------------ monthly revenue
-
-_DELTA_SCHEMA = "order_month string, revenue_delta decimal(18,2), orders_delta int"
-_STATE_SCHEMA = "present boolean, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in RAW_ORDERS.fields if f.name != "order_id"
-)
-_RULE_COLUMNS = ["order_date", *ORDER_TIES]
-
-
-def _rule_key(row: dict) -> tuple:
-    """Sort key of the order-fact rule: latest order_date first (NULL last),
-    then the tie columns ascending with NULL first."""
-    when = row["order_date"]
-    key = [(1, 0) if when is None or pd.isna(when) else (0, -pd.Timestamp(when).value)]
-    for column in ORDER_TIES:
-        v = row[column]
-        key.append((0, "") if v is None or (not isinstance(v, str) and pd.isna(v)) else (1, v))
-    return tuple(key)
-
-
-def _contribution(row: dict | None) -> tuple[str, object] | None:
-    """(month, revenue) a surviving row adds to live monthly revenue."""
-    if row is None:
-        return None
-    status = row["order_status"]
-    if status is None or (not isinstance(status, str) and pd.isna(status)) or status == CANCELLED:
-        return None
-    when = pd.Timestamp(row["order_date"])
-    return (f"{when.year:04d}-{when.month:02d}", row["order_total"])
-
-
-def _track_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the surviving row of one order as state and emit the change it
-    makes to monthly revenue: a retraction of the old row's contribution and
-    the new row's contribution."""
-    old = None
-    if state.exists:
-        stored = state.get
-        old = dict(zip(_STATE_SCHEMA_NAMES, stored))
-    best = old
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if best is None or _rule_key(row) < _rule_key(best):
-                best = row
-    if best is old:
-        return
-    state.update(tuple([True] + [best[c] for c in _STATE_SCHEMA_NAMES[1:]]))
-    out = []
-    before, after = _contribution(old), _contribution(best)
-    if before is not None:
-        out.append((before[0], -before[1], -1))
-    if after is not None:
-        out.append((after[0], after[1], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["order_month", "revenue_delta", "orders_delta"])
-
-
-_STATE_SCHEMA_NAMES = ["present"] + [f.name for f in RAW_ORDERS.fields if f.name != "order_id"]
-
-
-def monthly_revenue_changes(orders: DataFrame) -> DataFrame:
-    """Per-order state turned into signed monthly revenue changes."""
-    return orders.groupBy("order_id").applyInPandasWithState(
-        _track_order, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return orders_view(read_stored(spark, table_dir, RAW_ORDERS, dedupe_orders))
 
 
 def maintain_monthly_revenue(
@@ -142,33 +61,15 @@ def maintain_monthly_revenue(
     checkpoint_dir: str,
     files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """Run the order stream until drained, keeping live revenue and order
-    count per month. Each order's surviving row is held as streaming state; a
-    re-delivered row retracts the old row's contribution, so an order counts
-    once by its surviving row and a cancelled order leaves its month. The
-    complete monthly table is rewritten after each micro-batch (it has one row
-    per month). Returns the months that hold live orders."""
-    changes = monthly_revenue_changes(order_stream(spark, landing_dir, files_per_batch))
-    monthly = changes.groupBy("order_month").agg(
-        F.sum("revenue_delta").alias("revenue"), F.sum("orders_delta").alias("order_count")
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-
-    query = (
-        monthly.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(table_dir).where(F.col("order_count") > 0).select(
-        "order_month",
-        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-        F.col("order_count").cast("long").alias("order_count"),
-    )
+    """Take in the order stream until drained, then publish live revenue and
+    order count per month of the merged orders. An order counts once, by its
+    surviving row, and a cancelled order leaves its month. ``table_dir`` holds
+    the merged orders and the monthly table, whose last version stays readable
+    until the new one is complete."""
+    orders = ingest_orders(spark, landing_dir, f"{table_dir}/orders", checkpoint_dir, files_per_batch)
+    monthly = monthly_revenue_batch(orders)
+    store_version(monthly, f"{table_dir}/months")
+    return read_stored(spark, f"{table_dir}/months", monthly.schema, lambda months: months)
 
 
 def monthly_revenue_batch(fact_orders: DataFrame) -> DataFrame:
