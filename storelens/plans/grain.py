@@ -16,9 +16,9 @@ the values matches NULL). It follows the dashboard's rules:
   and grouping on that column;
 * where a grouping attribute cannot reach a measure's fact, or the measure
   overrides it, the measure's value repeats across that attribute's members;
-* prior-year values are the same measure over fact rows whose date, moved
-  twelve months forward, falls in the row's period; the caller's date filters
-  move with them, and periods after the calendar's last day are not formed;
+* prior-year values are the same measure over the row's period twelve months
+  earlier (a single day looks back at a single day); the caller's date filters
+  move with it, and periods after the calendar's last day are not formed;
 * rows where every requested measure is NULL are not returned.
 
 Plan shape: one aggregation per fact and grouping. Facts are aggregated
@@ -304,26 +304,37 @@ class _Views:
     """Fact rows with the attributes a call needs, pre-aggregated below the
     dimension joins."""
 
-    def __init__(self, m: StarModel, calendar_end, shift_months: int = 0):
+    def __init__(self, m: StarModel, calendar_end, shift_months: int = 0, summed_days: Sequence | None = None):
+        """``summed_days``: the caller's dates, where rows are filtered by
+        date without being grouped by it."""
         self.m = m
         self.shift = shift_months
         self.calendar_end = calendar_end
+        self.summed_days = summed_days
 
     # -- helpers -----------------------------------------------------------
-    def _date(self, col: str) -> Column:
-        d = F.col(col)
-        return F.add_months(d, self.shift) if self.shift else d
-
-    def _dated(self, df: DataFrame, col: str) -> DataFrame:
-        """Move dates forward for a prior-year pass; rows whose moved date
-        falls after the calendar, or with no date, form no prior-year value."""
+    def _dated(self, df: DataFrame, col: str, need: Iterable[str]) -> DataFrame:
+        """Add ``_day``, the day a row counts for. In a prior-year pass that
+        is its date moved forward; rows without a date, or moved past the
+        calendar's end, form no prior-year value.
+
+        Whole periods map to whole periods. A single day looks back at one
+        day, so 29 February counts for no day of the next year, and
+        28 February for both the 28th and the 29th of a leap year."""
+        date = F.col(col)
         if not self.shift:
-            return df
-        moved = F.add_months(F.col(col), self.shift)
-        return df.where(F.col(col).isNotNull() & (moved <= F.lit(self.calendar_end)))
-
-    def _date_columns(self, col: str, attrs: Iterable[str]) -> list[Column]:
-        return [_date_attr(a, self._date(col)).alias(a) for a in attrs if a in DATE_ATTRS]
+            return df.withColumn("_day", date)
+        day = F.add_months(date, self.shift)
+        if "date" in need:
+            days = F.filter(F.array(day, F.date_add(day, 1)), lambda x: F.add_months(x, -self.shift) == date)
+            if self.summed_days is not None:
+                chosen = [x for x in self.summed_days if x is not None]
+                days = F.slice(F.filter(days, lambda x: x.isin(chosen)), 1, 1)
+            day = F.explode(days)
+        return df.withColumn("_day", day).where(F.col("_day") <= F.lit(self.calendar_end))
+
+    def _date_columns(self, attrs: Iterable[str]) -> list[Column]:
+        return [_date_attr(a, F.col("_day")).alias(a) for a in attrs if a in DATE_ATTRS]
 
     def _channel_names(self) -> DataFrame:
         return self.m.dim_channel.select("channel_key", CHANNEL)
@@ -358,7 +369,7 @@ class _Views:
 
     # -- facts -------------------------------------------------------------
     def orders(self, need: list[str], bases: list[str]) -> DataFrame:
-        o = self._dated(self.m.fact_orders, "order_date")
+        o = self._dated(self.m.fact_orders, "order_date", need)
         live = measure_live()
         status = F.col("order_status")
         code = F.col("coupon_code")
@@ -380,7 +391,7 @@ class _Views:
         }
         row = o.select(
             "customer_id",
-            *self._date_columns("order_date", need),
+            *self._date_columns(need),
             *self._order_attrs(need),
             *[exprs[b].alias(b) for b in bases],
         )
@@ -417,12 +428,12 @@ class _Views:
         )
         # In a prior-year pass, lines of missing or undated orders have no
         # value.
-        o = self._dated(self.m.fact_orders, "order_date")
+        o = self._dated(self.m.fact_orders, "order_date", need)
         orders = o.select(
             "order_id",
             *(["customer_id"] if by_customer else []),
             F.col("order_status").alias("_status"),
-            *self._date_columns("order_date", order_need),
+            *self._date_columns(order_need),
             *self._order_attrs(order_need),
         )
         how = "inner" if self.shift else "left"
@@ -446,15 +457,15 @@ class _Views:
         return self._through_customer(row, need, bases)
 
     def campaigns(self, need: list[str], bases: list[str]) -> DataFrame:
-        c = self._dated(self.m.fact_marketing_campaigns, "start_date")
-        row = c.select("channel_key", *self._date_columns("start_date", need), F.col("budget_usd").alias("spend"))
+        c = self._dated(self.m.fact_marketing_campaigns, "start_date", need)
+        row = c.select("channel_key", *self._date_columns(need), F.col("budget_usd").alias("spend"))
         return self._finish_channel(row, "channel_key", need, ["spend"])
 
     def traffic(self, need: list[str], bases: list[str]) -> DataFrame:
-        t = self._dated(self.m.fact_website_traffic, "traffic_date")
+        t = self._dated(self.m.fact_website_traffic, "traffic_date", need)
         row = t.select(
             "channel_key",
-            *self._date_columns("traffic_date", need),
+            *self._date_columns(need),
             *([F.col(DEVICE)] if DEVICE in need else []),
             F.col("sessions"),
             F.col("bounce_rate").alias("bounce_sum"),
@@ -493,12 +504,12 @@ class _Views:
         }
 
     def tickets(self, need: list[str], bases: list[str]) -> DataFrame:
-        t = self._dated(self.m.fact_support_tickets, "opened_date")
+        t = self._dated(self.m.fact_support_tickets, "opened_date", need)
         values = self._ticket_values()
         row = t.select(
             "customer_id",
             "channel_key",
-            *self._date_columns("opened_date", need),
+            *self._date_columns(need),
             *([F.col(ISSUE_TYPE)] if ISSUE_TYPE in need else []),
             *[values[b].alias(b) for b in bases],
         )
@@ -532,11 +543,11 @@ class _Views:
         # is one row on the shuffle.
         other = [c for c in row.columns if c not in bases and c != "order_id"]
         per_order = row.groupBy("order_id", *other).agg(*[F.sum(b).alias(b) for b in bases])
-        o = self._dated(self.m.fact_orders, "order_date") if self.shift else self.m.fact_orders
+        o = self._dated(self.m.fact_orders, "order_date", order_need)
         orders = o.select(
             "order_id",
             "customer_id",
-            *self._date_columns("order_date", order_need),
+            *self._date_columns(order_need),
             *self._order_attrs(order_need),
         )
         how = "inner" if self.shift else "left"
@@ -640,7 +651,7 @@ def _base_frames(
     calendar,
     suffix: str,
 ) -> list[DataFrame]:
-    views = _Views(m, calendar[1], shift)
+    views = _Views(m, calendar[1], shift, None if "date" in by else where.get("date"))
     # Bases of one fact that group and filter on the same attributes share
     # one aggregation (one scan of the fact).
     groups: dict[tuple, list[str]] = {}

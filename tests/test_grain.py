@@ -114,6 +114,22 @@ def test_prior_year_moves_the_date_filter(spark):
     assert years == {(2025,): (Decimal("8.00"),)}
 
 
+def test_a_day_looks_back_at_one_day(spark):
+    days = {"2023-02-28": 3, "2024-02-28": 10, "2024-02-29": 7, "2025-02-28": 1, "2025-03-01": 1}
+    m = model(
+        spark,
+        raw_customers=[customer("C1")],
+        raw_orders=[order(i, "C1", f"{day} 00:00:00", total=t) for i, (day, t) in enumerate(days.items())],
+        raw_campaigns=[], raw_web_traffic=[], raw_tickets=[], raw_order_items=[], raw_products=[],
+    )
+    by_day = as_dict(grain.measures(m, ["revenue_py"], by=["date"]), ["date"], ["revenue_py"])
+    assert by_day == {(d("2024-02-28"),): (3,), (d("2024-02-29"),): (3,), (d("2025-02-28"),): (10,)}
+    by_month = as_dict(grain.measures(m, ["revenue_py"], by=["month_start"]), ["month_start"], ["revenue_py"])
+    assert by_month == {(d("2024-02-01"),): (3,), (d("2025-02-01"),): (17,)}
+    both = grain.measures(m, ["revenue_py"], where={"date": [d("2024-02-28"), d("2024-02-29")]})
+    assert [r["revenue_py"] for r in both.collect()] == [3]
+
+
 def test_null_member_and_unknown_measures(spark):
     m = model(spark, raw_customers=[customer("C1", country="Peru")],
               raw_orders=[order(1, "C1", "2024-01-01 10:00:00", total=4), order(2, "C9", "2024-01-01 11:00:00", total=6)])
