@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import stored
 
 BUCKETS = 1 << 16
-HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
-DECLARED = re.compile(r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})")
+#: Markup; a script, style or comment that never ends hides the rest of the page.
+HIDDEN = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&\w+;")
+DECLARED = re.compile(r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})")
 #: The text's trigrams are far from independent, so together they count as no more than this many.
 MOST_TRIGRAMS = 50
+#: Hosts with more than one in so many pages; there cannot be more of them than this.
+HOT_HOSTS = 1000
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -88,10 +91,9 @@ def page_languages(
         .mapInPandas(read, f"id {id_type}, host string, declared string, text array<double>")
         .withColumn("suffix", F.substring_index("host", ".", -1))
     )
-    likely = F.transform("text", lambda x: x)
     # how often a declared language is right, from pages whose text speaks clearly
     trust = _declared_trust(seen, languages)
-    evidence = _plus(likely, [_declared(language, trust) for language in languages])
+    evidence = _plus(F.col("text"), [_declared(language, trust) for language in languages])
     judged = seen.withColumn("evidence", evidence).withColumn("p", _normal(F.col("evidence")))
 
     sums = [F.sum(F.col("p")[i]).alias(f"s{i}") for i in range(len(languages))]
@@ -102,14 +104,14 @@ def page_languages(
     overall = [((total[i + 1] or 0) + 1) / ((total[0] or 0) + len(languages)) for i in range(len(languages))]
     wide = [(F.col(f"t{i}") + suffix_pages * p) / (F.col("m") + suffix_pages) for i, p in enumerate(overall)]
     own = [(F.col(f"s{i}") + host_pages * w) / (F.col("n") + host_pages) for i, w in enumerate(wide)]
-    priors = stored(by_host.join(by_suffix, "suffix").select("host", F.array(*own).alias("prior")))
+    hot = F.col("n") * HOT_HOSTS > (total[0] or 0)
+    priors = stored(by_host.join(by_suffix, "suffix").select("host", F.array(*own).alias("prior"), hot.alias("hot")))
 
     names = F.array(*[F.lit(language) for language in languages])
     final = F.zip_with("evidence", "prior", lambda e, p: e + F.log(p))
     best = lambda values: F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
     return (
-        seen.withColumn("evidence", evidence)
-        .join(priors, "host")
+        _with_prior(seen.withColumn("evidence", evidence), priors)
         .withColumn("p", _normal(final))
         .select(
             F.col("id").alias(id_col),
@@ -122,6 +124,13 @@ def page_languages(
     )
 
 
+def _with_prior(pages: DataFrame, priors: DataFrame) -> DataFrame:
+    """Pages with the ``prior`` of their host; those of the few large hosts are not shuffled by host."""
+    large = F.broadcast(priors.where("hot").drop("hot"))
+    others = pages.join(large, "host", "left_anti").join(priors.where("not hot").drop("hot"), "host")
+    return pages.join(large, "host").unionByName(others)
+
+
 def _declared_trust(seen: DataFrame, languages: Sequence[str]) -> float:
     names = F.array(*[F.lit(language) for language in languages])
     clear = seen.where(F.col("declared").isin(list(languages)) & (F.array_max(_normal(F.col("text"))) > 0.99))

@@ -1,7 +1,9 @@
 """Searches, address rules and languages on small made-up rows."""
 
 import numpy as np
+import pytest
 
+from storelens.llm import language
 from storelens.llm.language import page_languages, train_text_model
 from storelens.llm.url_filter import filter_urls
 from storelens.llm.vector_search import search_block, top_inner_products
@@ -41,7 +43,9 @@ def test_rules_come_before_the_model(spark):
     assert found[3].host == found[4].host == "" and found[5].rule == "org/"
 
 
-def test_host_decides_where_text_is_silent(spark):
+@pytest.mark.parametrize("hot_hosts", [1, 3, 1000])
+def test_host_decides_where_text_is_silent(spark, monkeypatch, hot_hosts):
+    monkeypatch.setattr(language, "HOT_HOSTS", hot_hosts)
     german, english = "der die das und nicht eine schule " * 5, "the and that with this school from " * 5
     sample = spark.createDataFrame([(german, "de"), (english, "en")], "text string, lang string")
     model = train_text_model(sample, ["de", "en"])
@@ -53,3 +57,9 @@ def test_host_decides_where_text_is_silent(spark):
     found = {r.page_id: r.lang for r in page_languages(pages, model, ["de", "en"]).collect()}
     assert len(found) == len(rows) and found[98] == "de" and found[99] == "en"
     assert all(found[i] == "de" for i in range(20)) and found[55] == "en"
+
+
+def test_markup_that_never_ends_is_read_once():
+    text = "<p>ab &amp; cd</p><!-- x -->" + "<script>x" * 50_000 + "<" * 500_000
+    assert language.HIDDEN.sub("", text) == "ab  cd"
+    assert language.DECLARED.search("<html " * 200_000) is None
