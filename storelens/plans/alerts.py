@@ -8,8 +8,10 @@ from the first to the last period with any data, so a day without orders
 is a real zero rather than a gap. A period's usual level is the mean and
 sample standard deviation of the ``lookback`` periods before it; the period
 is an alert when it lies at least ``threshold`` standard deviations away.
-Periods with fewer than ``lookback`` earlier periods, or a flat history
-(standard deviation zero), get no score.
+Periods with fewer than ``lookback`` earlier periods get no score. After a
+flat history (standard deviation zero), a hundredth of its level, or 1 if that
+is more, stands for the deviation. Months that the data covers only in part, at
+its beginning or end, are left out, as they don't compare with whole ones.
 
 Scale: facts are reduced to one row per series and day before any window
 runs, so the windows see a few thousand rows per series (the calendar's
@@ -66,6 +68,21 @@ def _dense(per_period: DataFrame, step: str) -> DataFrame:
     )
 
 
+def _whole_months(daily: DataFrame) -> DataFrame:
+    """Sums of the months that lie between the first and the last day of all series."""
+    months = daily.groupBy("metric", F.trunc("date", "month").alias("period")).agg(
+        F.sum("value").alias("value"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    # One row per series and month, so this window is small.
+    everything = Window.partitionBy()
+    return (
+        months.withColumn("first", F.min("first").over(everything))
+        .withColumn("last", F.max("last").over(everything))
+        .where((F.col("period") >= F.col("first")) & (F.last_day("period") <= F.col("last")))
+        .select("metric", "period", "value")
+    )
+
+
 def _score(series: DataFrame, grain: str, lookback: int, threshold: float) -> DataFrame:
     w = Window.partitionBy("metric").orderBy("period").rowsBetween(-lookback, -1)
     scored = series.select(
@@ -103,12 +120,9 @@ def revenue_anomaly_alerts(
     month_lookback: int = 6,
     threshold: float = 3.0,
 ) -> DataFrame:
-    """Every day and month of each series with its baseline, z-score and
+    """Every day and whole month of each series with its baseline, z-score and
     whether it is an alert (``is_alert``, ``direction`` high or low)."""
     daily = daily_series(m)
     days = _dense(daily.withColumnRenamed("date", "period"), "day")
-    months = _dense(
-        daily.groupBy("metric", F.trunc("date", "month").alias("period")).agg(F.sum("value").alias("value")),
-        "month",
-    )
+    months = _dense(_whole_months(daily), "month")
     return _score(days, DAY, day_lookback, threshold).unionByName(_score(months, MONTH, month_lookback, threshold))

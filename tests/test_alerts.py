@@ -61,3 +61,10 @@ def test_daily_alerts_match_brute_force(spark):
     # One ticket and one cancelled order: single-day series, no history.
     assert out.where("metric = 'opened_tickets' and grain = 'day'").count() == 1
     assert out.where("metric = 'cancelled_orders' and is_alert").count() == 0
+
+
+def test_months_covered_in_part_are_left_out(spark):
+    days = [dt.date(2023, 12, 20) + dt.timedelta(days=k) for k in range(80)]
+    orders = [order(k, "C1", f"{day} 10:00:00", total=10) for k, day in enumerate(days)]
+    out = alerts.revenue_anomaly_alerts(model(spark, raw_orders=orders)).where("metric = 'live_revenue' and grain = 'month'")
+    assert {(r["period_start"], r["value"]) for r in out.collect()} == {(dt.date(2024, 1, 1), 310), (dt.date(2024, 2, 1), 290)}

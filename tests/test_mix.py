@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from builders import campaign, customer, model, order
+from builders import campaign, customer, model, order, traffic
 from storelens.plans import mix
 
 
@@ -47,3 +47,28 @@ def test_fit_matches_numpy_per_channel(spark):
         assert abs(row["r_squared"] - np.corrcoef(xs, ys)[0, 1] ** 2) < 1e-9
     assert abs(out["Organic Search"]["marginal_return"] - 3.0) < 1e-9
     assert abs(sum(r["attributed_share"] for r in out.values()) - 1.0) < 1e-9
+
+
+def test_sessions_are_kept_apart_and_losses_share_nothing(spark):
+    # Made-up panel: channel 1 earns 50 + 2 x spend + 3 x sessions, channel 2 loses 1 for each unit of spend.
+    campaigns, orders, visits = [], [], []
+    for k, (spend, sessions) in enumerate([(10, 5), (20, 9), (30, 1), (40, 8), (50, 2), (60, 7)]):
+        day = f"2024-0{k + 1}-03"
+        campaigns += [campaign(2 * k, 1, spend, start=day), campaign(2 * k + 1, 2, spend, start=day)]
+        orders.append(order(2 * k, "A", f"{day} 10:00:00", total=50 + 2 * spend + 3 * sessions))
+        orders.append(order(2 * k + 1, "B", f"{day} 10:00:00", total=100 - spend))
+        visits.append(traffic(k, day, 1, sessions=sessions))
+    visits.append(traffic(99, "2024-01-01", 7))
+    m = model(spark, raw_customers=[customer("A", channel=1), customer("B", channel=2)], raw_orders=orders,
+              raw_campaigns=campaigns, raw_web_traffic=visits)
+    out = {r["channel"]: r for r in mix.marketing_mix_model(m).collect()}
+    good, bad = out.pop("Organic Search"), out.pop("Paid Search")
+    assert not out
+    assert abs(good["marginal_return"] - 2) < 1e-9 and abs(good["session_value"] - 3) < 1e-9
+    assert abs(good["baseline_monthly_revenue"] - 50) < 1e-6 and abs(good["r_squared"] - 1) < 1e-9
+    assert abs(bad["marginal_return"] + 1) < 1e-9
+    assert (good["attributed_share"], bad["attributed_share"]) == (1, 0)
+
+
+def test_no_spend_and_no_revenue_give_no_channels(spark):
+    assert mix.marketing_mix_model(model(spark, raw_web_traffic=[traffic(1, "2024-01-01", 1)])).count() == 0
