@@ -186,8 +186,10 @@ def repeated_starts(texts: list[bytes], length: int, keep_first: bool) -> list[n
     starts = np.concatenate([np.arange(b, b + n) for b, n in zip(begins, counts, strict=True)])
     ranks, width = data, 1
     while 2 * width <= length:
-        pairs = ranks[:-width] << np.uint64(32) | ranks[width:]
-        ranks, width = np.unique(pairs, return_inverse=True)[1].astype(np.uint64), 2 * width
+        # strings of up to four bytes are numbers that need no ranks
+        pairs = ranks[:-width] << np.uint64(min(8 * width, 32)) | ranks[width:]
+        ranks = pairs if width < 4 else np.unique(pairs, return_inverse=True)[1].astype(np.uint64)
+        width *= 2
     suffixes = ranks[starts] << np.uint64(32) | ranks[starts + length - width]
     order = np.argsort(suffixes)
     joined = suffixes[order][1:] == suffixes[order][:-1]
