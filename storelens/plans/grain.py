@@ -53,8 +53,8 @@ BROADCAST_MEMBERS = 100_000
 # ------------------------------------------------------------- attributes
 
 DATE_ATTRS = ("date", "year", "quarter_start", "month_start", "month_number")
-CUSTOMER_ATTRS = ("country", "customer_segment", "gender")
-PRODUCT_ATTRS = ("category", "sub_category", "brand")
+CUSTOMER_ATTRS = ("customer", "country", "customer_segment", "gender")
+PRODUCT_ATTRS = ("product", "product_name", "category", "sub_category", "brand")
 ORDER_ATTRS = ("order_status", "payment_method", "coupon_code", "delivery_bucket")
 CHANNEL = "channel"
 DEVICE = "device"
@@ -63,6 +63,14 @@ ISSUE_TYPE = "issue_type"
 ATTRIBUTES = (*DATE_ATTRS, *CUSTOMER_ATTRS, *PRODUCT_ATTRS, *ORDER_ATTRS, CHANNEL, DEVICE, ISSUE_TYPE)
 
 
+#: Attributes that are the key of their dimension.
+KEY_ATTRS = {"customer": "customer_id", "product": "product_id"}
+
+
+def _dimension_columns(attrs: Iterable[str]) -> list[Column]:
+    return [F.col(KEY_ATTRS.get(a, a)).alias(a) for a in attrs]
+
+
 def _date_attr(name: str, date: Column) -> Column:
     if name == "date":
         return date
@@ -356,7 +364,7 @@ class _Views:
             return df
         other = [c for c in df.columns if c not in values and c != "customer_id"]
         per_customer = df.groupBy("customer_id", *other).agg(*[F.sum(v).alias(v) for v in values])
-        dim_cols = cust_attrs + (["acquisition_channel_key"] if want_channel else [])
+        dim_cols = _dimension_columns(cust_attrs) + (["acquisition_channel_key"] if want_channel else [])
         dim = self.m.dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id", *dim_cols)
         out = per_customer.join(dim, "customer_id", "left").drop("customer_id")
         if want_channel:
@@ -445,7 +453,7 @@ class _Views:
         )
         # cost_price * units equals the sum of quantity * cost_price over the
         # kept lines where both are present.
-        prod = self.m.dim_products.select("product_id", *prod_attrs, "cost_price", "list_price")
+        prod = self.m.dim_products.select("product_id", *_dimension_columns(prod_attrs), "cost_price", "list_price")
         priced = per_product.join(prod, "product_id", "left")
         exprs = {
             "merch_revenue": F.col("rev"),
@@ -481,7 +489,7 @@ class _Views:
 
     def customers(self, need: list[str], bases: list[str]) -> DataFrame:
         attrs = [a for a in need if a in CUSTOMER_ATTRS]
-        dim = self.m.dim_customers.select("customer_id", "acquisition_channel_key", *attrs)
+        dim = self.m.dim_customers.select("customer_id", "acquisition_channel_key", *_dimension_columns(attrs))
         # A NULL customer id counts as one customer (distinct count with
         # blank as a value).
         per_key = dim.groupBy("acquisition_channel_key", *attrs).agg(
@@ -598,9 +606,9 @@ def _members(m: StarModel, attr: str, calendar) -> DataFrame:
         )
         return days.select(_date_attr(attr, F.col("date")).alias(attr)).distinct()
     if attr in CUSTOMER_ATTRS:
-        return m.dim_customers.select(attr).distinct()
+        return m.dim_customers.select(*_dimension_columns([attr])).distinct()
     if attr in PRODUCT_ATTRS:
-        return m.dim_products.select(attr).distinct()
+        return m.dim_products.select(*_dimension_columns([attr])).distinct()
     if attr == "delivery_bucket":
         return m.fact_orders.select(delivery_bucket("delivery_days", NULL_FIRST).alias(attr)).distinct()
     if attr in ORDER_ATTRS:
@@ -620,9 +628,9 @@ def _joint_members(m: StarModel, attrs: list[str], calendar) -> DataFrame:
         days = _members(m, "date", calendar)
         return days.select(*[_date_attr(a, F.col("date")).alias(a) for a in attrs]).distinct()
     if attrs[0] in CUSTOMER_ATTRS:
-        return m.dim_customers.select(*attrs).distinct()
+        return m.dim_customers.select(*_dimension_columns(attrs)).distinct()
     if attrs[0] in PRODUCT_ATTRS:
-        return m.dim_products.select(*attrs).distinct()
+        return m.dim_products.select(*_dimension_columns(attrs)).distinct()
     buckets = delivery_bucket("delivery_days", NULL_FIRST).alias("delivery_bucket")
     return m.fact_orders.select(*[buckets if a == "delivery_bucket" else a for a in attrs]).distinct()
 

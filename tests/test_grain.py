@@ -188,3 +188,23 @@ def test_grand_total_adds_up_and_dates_do_not_reach_customers(spark):
     assert by_year == {(2023,): (Decimal("3.00"), 3), (2024,): (Decimal("4.00"), 3)}
     filtered = grain.measures(m, ["total_revenue", "customers_acquired"], where={"year": [2024]}).collect()
     assert [(r["total_revenue"], r["customers_acquired"]) for r in filtered] == [(Decimal("4.00"), 3)]
+
+
+def test_single_customers_and_products(spark):
+    m = model(
+        spark,
+        raw_customers=[customer("A"), customer("B", country="Spain")],
+        raw_orders=[order(1, "A", "2023-05-01 10:00:00", total=10), order(2, "A", "2024-05-01 10:00:00", total=15),
+                    order(3, "B", "2024-05-02 10:00:00", total=7), order(4, "Gone", "2024-05-02 10:00:00", total=1)],
+        raw_order_items=[item(1, 1), item(2, 1), item(2, 2, qty=2), item(3, 2)],
+        raw_products=[product(1, name="Kite"), product(2, name="Kite")],
+    )
+    growth = grain.measures(m, ["total_revenue", "customer_growth_pct"], by=["customer", "country"], where={"year": [2024]})
+    assert as_dict(growth, ["customer", "country"], ["total_revenue", "customer_growth_pct"]) == {
+        ("A", "Canada"): (15, 0.5), ("B", "Spain"): (7, None), (None, None): (1, None),
+    }
+    sold = grain.measures(m, ["merch_revenue"], by=["product", "product_name"])
+    assert as_dict(sold, ["product", "product_name"], ["merch_revenue"]) == {(1, "Kite"): (20,), (2, "Kite"): (30,)}
+    assert as_dict(grain.measures(m, ["customers_acquired"], by=["customer"]), ["customer"], ["customers_acquired"]) == {
+        ("A",): (1,), ("B",): (1,),
+    }
