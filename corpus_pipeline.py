@@ -16,7 +16,7 @@ from storelens.llm.jobs import SOURCE_WEIGHTS
 from storelens.llm.mixing import mixed, plan_mix
 from storelens.llm.near_duplicates import one_of_each
 from storelens.llm.packing import pack, token_pieces
-from storelens.llm.personal_data import learn_patterns, masked, personal_spans
+from storelens.llm.personal_data import find_personal_data, learn_patterns, masked
 from storelens.llm.quality_rules import quality_rules
 from storelens.sources.sinks import fresh_run_dir
 
@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    spans = personal_spans(F.col("text"), learn_patterns(docs))
-    clean = docs.withColumn("_spans", spans).withColumn("text", masked(F.col("text"), F.col("_spans")))
+    found = find_personal_data(docs, learn_patterns(docs), into="_spans")
+    clean = found.withColumn("text", masked(F.col("text"), F.col("_spans")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

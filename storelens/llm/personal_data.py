@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from storelens.llm.tables import stored
+from storelens.llm.tables import row_key, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
@@ -30,6 +30,8 @@ HINT = re.compile(r"[0-9@]")
 CANDIDATE = re.compile(r"(?:(?<!\S)|(?<=[=:\"']))[\w@.+-]*[0-9][\w@.+-]*")
 LEAST_CANDIDATE = 6
 BEFORE = re.compile(r"([^\W\d_]+)\W{0,4}$")
+#: Context words are common if they stand before more than one in so many words.
+COMMON = 1000
 
 Span = tuple[str, int, int]
 SPANS = ArrayType(
@@ -86,14 +88,14 @@ def candidates(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int, bo
 
 
 def learn_patterns(
-    docs: DataFrame, text_col: str = "text", rounds: int = 3, least_share: float = 0.001, confidence: float = 0.5
-) -> dict[str, float]:
-    """Context words that lead to identifiers, with their confidence.
+    docs: DataFrame, text_col: str = "text", rounds: int = 3, least_support: int = 2, confidence: float = 0.5
+) -> DataFrame:
+    """Context words with their ``support``, ``trust`` and whether they are ``trusted`` to lead to identifiers.
 
     An identifier in a fixed format counts 1; any other counts as much as the
     mean of its patterns, and a pattern as much as the mean of its identifiers
-    and one more that counts 0. Only patterns behind at least ``least_share`` of
-    all identifiers are trusted, so there are at most ``1 / least_share`` of them.
+    and one more that counts 0. Patterns with that much ``confidence`` are
+    trusted if they were seen ``least_support`` times, however large the corpus.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,9 +125,47 @@ def learn_patterns(
         if turn < rounds - 1:
             means = stored(graph.join(patterns, "pattern").groupBy("instance").agg(F.avg("trust").alias("mean")))
             instances = graph.join(means, "instance").withColumn("score", F.coalesce(known, F.col("mean")))
-    least = least_share * (patterns.agg(F.sum("support")).first()[0] or 0)
-    trusted = patterns.where((F.col("support") >= max(least, 2)) & (F.col("trust") >= confidence))
-    return {row["pattern"]: row["trust"] for row in trusted.collect()}
+    trusted = (F.col("support") >= least_support) & (F.col("trust") >= confidence)
+    return patterns.withColumn("trusted", trusted)
+
+
+def find_personal_data(
+    docs: DataFrame, patterns: DataFrame, id_col: str = "doc_id", text_col: str = "text", into: str = "personal_data"
+) -> DataFrame:
+    """``docs`` with all personal data of their texts in the column ``into``, as ``personal_spans`` returns it.
+
+    ``patterns`` come from ``learn_patterns`` and may be any number. Those behind
+    more than a thousandth of all words are fewer than a thousand and go to every
+    task; words behind any other are joined to it, so no key of the join is hot.
+    Null ids and repeated rows are kept.
+    """
+    total = patterns.agg(F.sum("support")).first()[0] or 0
+    common = {row["pattern"]: row["trusted"] for row in patterns.where(F.col("support") * COMMON > total).collect()}
+    rare = patterns.where((F.col("support") * COMMON <= total) & F.col("trusted")).select("pattern")
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for a, b, text in zip(batch["a"], batch["b"], batch["text"], strict=True):
+                for word, start, end, covered in candidates(text, fixed_spans(text)):
+                    if not covered and word not in common:
+                        found.append((a, b, word, start, end))
+            yield pd.DataFrame(found, columns=["a", "b", "pattern", "start", "end"])
+
+    key = row_key(F.col(id_col), F.col(text_col))
+    learned = (
+        docs.where(F.rlike(text_col, F.lit("[0-9]")))
+        .select(key["a"].alias("a"), key["b"].alias("b"), F.col(text_col).alias("text"))
+        .mapInPandas(scan, "a long, b long, pattern string, start long, end long")
+        .join(rare, "pattern")
+        .groupBy(F.struct("a", "b").alias("_key"))
+        .agg(F.collect_set(F.struct(F.lit(LEARNED).alias("kind"), "start", "end")).alias("_learned"))
+    )
+    direct = personal_spans(F.col(text_col), {word: 1.0 for word, trusted in common.items() if trusted})
+    by_start = lambda x, y: F.signum(x["start"] - y["start"]).cast("int")
+    spans = F.when(F.isnull("_learned"), F.col("_direct")).otherwise(F.array_sort(F.concat("_direct", "_learned"), by_start))
+    joined = docs.select("*", key.alias("_key"), direct.alias("_direct")).join(learned, "_key", "left")
+    return joined.withColumn(into, spans).drop("_key", "_direct", "_learned")
 
 
 def personal_spans(text: Column, patterns: Mapping[str, float]) -> Column:

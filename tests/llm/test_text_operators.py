@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.llm.mixing import mixed, plan_mix
 from storelens.llm.near_duplicates import near_duplicates, one_of_each
 from storelens.llm.packing import pack, token_pieces
-from storelens.llm.personal_data import fixed_spans, learn_patterns, masked, personal_spans
+from storelens.llm.personal_data import find_personal_data, fixed_spans, learn_patterns, masked
 from storelens.llm.quality_model import train
 from storelens.llm.quality_rules import quality_rules
 from storelens.llm.repeats import remove_repeats, repeated_starts
@@ -149,12 +149,27 @@ def test_patterns_find_unseen_identifiers(spark):
     rows = [(i, f"server 10.0.0.{i} is up") for i in range(30)] + [(90, "server node-77-a41 is up"), (91, None), (92, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     patterns = learn_patterns(docs)
-    assert set(patterns) == {"server"}
-    spans = docs.withColumn("spans", personal_spans(F.col("text"), patterns))
+    assert {p.pattern for p in patterns.where("trusted").collect()} == {"server"}
+    spans = find_personal_data(docs, patterns, into="spans")
     found = {r.doc_id: r.m for r in spans.select("doc_id", masked(F.col("text"), F.col("spans")).alias("m")).collect()}
     assert found[90] == "server <learned> is up" and found[3] == "server <ip> is up" and found[91] is None and found[92] == ""
 
 
+def test_rare_patterns_count_in_a_large_corpus(spark):
+    parts = [(i, " ".join(f"part {i:03d}-{k:03d}" for k in range(500))) for i in range(20)]
+    seeds = [(100 + i, f"gateway 10.0.0.{i} is up") for i in range(5)]
+    unseen = "part 000-001, gateway node-77-a41 and 10.0.0.9 and gateway node-78-b52"
+    docs = spark.createDataFrame([*parts, *seeds, (200, unseen), (None, unseen), (None, unseen)], "doc_id long, text string")
+    rows = find_personal_data(docs, learn_patterns(docs)).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        found = [(s.kind, row.text[s.start : s.end]) for s in row.personal_data]
+        if row.text == unseen:
+            assert found == [("learned", "node-77-a41"), ("ip", "10.0.0.9"), ("learned", "node-78-b52")]
+        else:
+            assert [kind for kind, _ in found] == ["ip"] * row.text.startswith("gateway")
+
+
 def test_quality_network_separates_held_out_texts():
     texts = [prose(40, i) if i % 2 else prose(40, i).upper() + "!!" for i in range(240)]
     network = train(texts[:160], [i % 2 for i in range(160)])
