@@ -78,13 +78,29 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
-def candidates(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
-    """Words with digits: the word before them in lower case, start, end, and whether a fixed format covers them."""
+def seeds(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """Data in fixed formats behind a word: the word in lower case, start, end. Of overlapping data only the first counts."""
+    free = 0
+    for _, start, end in sorted(fixed, key=lambda span: (span[1], -span[2])):
+        before = _word_before(text, start) if start >= free else None
+        free = max(free, end)
+        if before:
+            yield before, start, end
+
+
+def candidates(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """Words with digits that no fixed format covers: the word before them in lower case, start, end."""
     for match in CANDIDATE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip(".-"))
-        before = BEFORE.search(text, max(0, start - 40), start)
-        if before and end - start >= LEAST_CANDIDATE:
-            yield before[1].lower(), start, end, any(s < end and start < e for _, s, e in fixed)
+        if end - start >= LEAST_CANDIDATE and not any(s < end and start < e for _, s, e in fixed):
+            before = _word_before(text, start)
+            if before:
+                yield before, start, end
+
+
+def _word_before(text: str, start: int) -> str | None:
+    before = BEFORE.search(text, max(0, start - 40), start)
+    return before[1].lower() if before else None
 
 
 def learn_patterns(
@@ -104,12 +120,13 @@ def learn_patterns(
             for text in batch["text"]:
                 if text and HINT.search(text):
                     fixed = fixed_spans(text)
-                    found += [(word, text[start:end], seed) for word, start, end, seed in candidates(text, fixed)]
+                    found += [(word, text[start:end], True) for word, start, end in seeds(text, fixed)]
+                    found += [(word, text[start:end], False) for word, start, end in candidates(text, fixed)]
             yield pd.DataFrame(found, columns=["pattern", "instance", "seed"])
 
     graph = stored(
         docs.select(F.col(text_col).alias("text"))
-        .where(F.rlike("text", F.lit("[0-9]")))
+        .where(F.rlike("text", F.lit(HINT.pattern)))
         .mapInPandas(scan, "pattern string, instance string, seed boolean")
         .groupBy("pattern", "instance")
         .agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
@@ -147,8 +164,8 @@ def find_personal_data(
         for batch in batches:
             found = []
             for a, b, text in zip(batch["a"], batch["b"], batch["text"], strict=True):
-                for word, start, end, covered in candidates(text, fixed_spans(text)):
-                    if not covered and word not in common:
+                for word, start, end in candidates(text, fixed_spans(text)):
+                    if word not in common:
                         found.append((a, b, word, start, end))
             yield pd.DataFrame(found, columns=["a", "b", "pattern", "start", "end"])
 
@@ -181,7 +198,7 @@ def personal_spans(text: Column, patterns: Mapping[str, float]) -> Column:
             return []
         found = fixed_spans(value)
         if patterns:
-            found += [(LEARNED, s, e) for word, s, e, covered in candidates(value, found) if not covered and word in patterns]
+            found += [(LEARNED, s, e) for word, s, e in candidates(value, found) if word in patterns]
         found.sort(key=lambda span: (span[1], rank[span[0]]))
         return [{"kind": kind, "start": start, "end": end} for kind, start, end in found]
 

@@ -170,6 +170,18 @@ def test_rare_patterns_count_in_a_large_corpus(spark):
             assert [kind for kind, _ in found] == ["ip"] * row.text.startswith("gateway")
 
 
+def test_every_fixed_format_teaches_its_context(spark):
+    letters = "abcdefgh"
+    texts = [f"reach +1 (555) 010-99{i:02d} today" for i in range(8)] + [f"write {c}@mail.example.com today" for c in letters]
+    texts += [f"charge {card} today" for card in ("4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009")]
+    unseen = "reach node-77-a41, write node-78-b52, charge node-79-c63, leave node-80-d74"
+    docs = spark.createDataFrame(list(enumerate([*texts, unseen])), "doc_id long, text string")
+    patterns = learn_patterns(docs)
+    assert {p.pattern: p.support for p in patterns.where("trusted").collect()} == {"reach": 9, "write": 9, "charge": 4}
+    spans = find_personal_data(docs, patterns).where(F.col("text") == unseen).first().personal_data
+    assert [unseen[s.start : s.end] for s in spans] == ["node-77-a41", "node-78-b52", "node-79-c63"]
+
+
 def test_quality_network_separates_held_out_texts():
     texts = [prose(40, i) if i % 2 else prose(40, i).upper() + "!!" for i in range(240)]
     network = train(texts[:160], [i % 2 for i in range(160)])
