@@ -30,6 +30,8 @@ HALF = 0xFFFFFFFF
 COVERING_RADIUS = 1
 #: Fingerprints compared with all others of an anchor at a time.
 ROWS_AT_A_TIME = 512
+#: Fingerprints in a block of a crowded anchor; two blocks are compared in one task.
+BLOCK = 8192
 
 
 def near_duplicates(
@@ -78,14 +80,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
     Not every close pair is an edge: around an anchor, each connected group is
     a star, so a group of n prints costs n - 1 edges.
     """
-    print_ = F.col("fingerprint")
-    low, high = print_.bitwiseAND(F.lit(HALF)), F.shiftrightunsigned(print_, 32)
-    around = (
-        prints.select(print_, F.explode(F.concat(_anchors(low, 0, max_distance), _anchors(high, 1, max_distance))).alias("anchor"))
-        .groupBy("anchor")
-        .agg(F.collect_list("fingerprint").alias("near"))
-        .where(F.size("near") > 1)
-    )
+    around = neighbourhoods(prints, max_distance).where(F.size("near") > 1)
     first, second = F.col("near")[0], F.col("near")[1]
     pairs = around.where((F.size("near") == 2) & (F.bit_count(first.bitwiseXOR(second)) <= max_distance))
     groups = around.where(F.size("near") > 2).select("near")
@@ -99,6 +94,34 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
     return pairs.select(first.alias("u"), second.alias("v")).union(groups.mapInPandas(stars, "u long, v long")).distinct()
 
 
+def neighbourhoods(prints: DataFrame, max_distance: int, block: int = BLOCK) -> DataFrame:
+    """Arrays ``near`` of fingerprints around an anchor, such that all close pairs share one.
+
+    An anchor with more than two blocks of fingerprints has an array for each
+    pair of its blocks, so that many tasks share the work. Such anchors are told
+    from a sample, which decides on the size of the arrays only; there are so few
+    of them that they are broadcast.
+    """
+    print_ = F.col("fingerprint")
+    low, high = print_.bitwiseAND(F.lit(HALF)), F.shiftrightunsigned(print_, 32)
+    anchors = F.explode(F.concat(_anchors(low, 0, max_distance), _anchors(high, 1, max_distance))).alias("anchor")
+    one_in = max(block // 256, 1)
+    sample = prints.where(F.pmod(F.xxhash64(print_), F.lit(one_in)) == 0).select(anchors)
+    blocks = F.ceil(F.count("*") * one_in / block).alias("blocks")
+    crowded = sample.groupBy("anchor").agg(blocks).where(F.col("blocks") > 2)
+
+    own, n = F.pmod(F.xxhash64(print_, F.lit(1)), F.col("blocks")), F.col("blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), n - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.least(own, other) * n + F.greatest(own, other))
+    return (
+        prints.select(print_, anchors)
+        .join(F.broadcast(crowded), "anchor", "left")
+        .select(print_, "anchor", F.explode(F.when(F.isnull(n), F.array(F.lit(0).cast("long"))).otherwise(pairs)).alias("pair"))
+        .groupBy("anchor", "pair")
+        .agg(F.collect_list("fingerprint").alias("near"))
+    )
+
+
 def _anchors(half: Column, which: int, max_distance: int) -> Column:
     """The anchors near a half print, as longs that also name the half.
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from storelens.llm.mixing import mixed, plan_mix
-from storelens.llm.near_duplicates import near_duplicates, one_of_each
+from storelens.llm.near_duplicates import near_duplicates, neighbourhoods, one_of_each
 from storelens.llm.packing import pack, token_pieces
 from storelens.llm.personal_data import find_personal_data, fixed_spans, learn_patterns, masked
 from storelens.llm.quality_model import train
@@ -76,6 +76,18 @@ def test_near_duplicates_match_brute_force(docs):
     assert one_of_each(docs).count() == len(set(group.values()))
 
 
+def test_crowded_anchors_are_split_without_losing_pairs(spark):
+    prints = [0x1234567 ^ 1 << i ^ 1 << j for i in range(32, 60) for j in range(i)]
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    near = [set(r.near) for r in neighbourhoods(rows, 4, block=64).collect()]
+    assert max(map(len, near)) < 256 < len(prints)
+    together = {p: set() for p in prints}
+    for group in near:
+        for p in group:
+            together[p] |= group
+    assert all(q in together[p] for p in prints for q in prints if (p ^ q).bit_count() <= 4)
+
+
 def test_fingerprint_votes(spark):
     text = "A b\tc d e"
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in (b"a b c d", b"b c d e")]
