@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, reports
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, reports
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -229,6 +229,17 @@ def measures_by_any_grain(spark, export_dir):
     return grain.measures_by_any_grain(stored)
 
 
+def rank_measures_by_year(spark, export_dir):
+    """Customers and products ranked within each year and over all time."""
+    return ranks.rank_measures_by_year(model(spark, export_dir))
+
+
+def rank_measures_by_group(spark, export_dir):
+    """Customers ranked within country, segment and channel; products within
+    category, sub-category and brand."""
+    return ranks.rank_measures_by_group(model(spark, export_dir))
+
+
 def churn_prediction(spark, export_dir):
     """Each customer's probability of placing no live order in the 90 days
     after the latest order date (logistic regression trained on the

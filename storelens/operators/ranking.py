@@ -12,6 +12,9 @@ operators give the same answers with the work spread over many tasks:
    that table, and broadcast the offsets back. Its size is bounded by the
    number of slices, which the caller chooses.
 
+The same works inside many groups at once: slices follow the groups, so only
+the first group of a slice can have begun earlier and needs an offset.
+
 Ties are handled by first reducing the rows to one row per distinct value
 (hot values collapse in the map-side partial aggregation), ranking the
 distinct values, and joining the rank back. Values that hold a large share of
@@ -42,50 +45,69 @@ def running_total(
     order: Sequence[Column],
     weight: Column | None = None,
     slices: int | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``_before`` (sum of ``weight`` over rows strictly earlier in
     ``order``) and ``_total`` (sum over all rows).
 
     ``order`` must be a total order (no two rows equal on it). With the
-    default weight of 1, ``_before`` is the 0-based row position.
+    default weight of 1, ``_before`` is the 0-based row position. With
+    ``groups``, ``_before`` starts anew in each group of equal values there
+    (NULLs are one value); a group may span any number of slices.
     """
     n = slices or default_slices(df.sparkSession)
     wcol = weight if weight is not None else F.lit(1).cast("long")
     sliced = (
         df.withColumn("_w", wcol)
-        .repartitionByRange(n, *order)
+        .withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+        .repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_slice")
+    whole = Window.partitionBy("_slice", "_group")
+    within = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0))).withColumn(
-        "_slice_total", F.sum("_w").over(whole)
+        "_part", F.sum("_w").over(whole)
     )
     # The slice boundaries come from sampling, which may differ between two
     # evaluations; materialise the slices once so the offsets and the local
     # sums describe the same partitioning.
     ensure_checkpoint_dir(local.sparkSession)
     local = local.checkpoint()
-    slice_totals = local.groupBy("_slice").agg(F.first("_slice_total").alias("_slice_total"))
-    prefix = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(
+    ends = local.groupBy("_slice").agg(
+        F.min("_group").alias("_first"),
+        F.max("_group").alias("_last"),
+        F.max_by("_part", "_group").alias("_last_part"),
+        F.sum("_w").alias("_slice_total"),
+    )
+    # Only the first group of a slice can have begun in an earlier one, where
+    # it was the last. These windows see one row per slice.
+    in_group = Window.partitionBy("_last").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    by_slice = Window.orderBy("_slice")
+    ends = ends.withColumn("_so_far", F.sum("_last_part").over(in_group))
+    begun = F.lag("_last").over(by_slice) == F.col("_first")
+    offsets = ends.select(
         "_slice",
-        F.coalesce(F.sum("_slice_total").over(prefix), F.lit(0)).alias("_offset"),
+        "_first",
+        F.when(begun, F.lag("_so_far").over(by_slice)).otherwise(0).alias("_offset"),
         F.sum("_slice_total").over(Window.partitionBy(F.lit(1))).alias("_total"),
     )
     out = local.join(F.broadcast(offsets), "_slice")
-    return out.withColumn("_before", F.col("_offset") + F.col("_local")).drop(
-        "_w", "_slice", "_local", "_slice_total", "_offset"
+    offset = F.when(F.col("_group") == F.col("_first"), F.col("_offset")).otherwise(0)
+    return out.withColumn("_before", offset + F.col("_local")).drop(
+        "_w", "_group", "_slice", "_local", "_part", "_first", "_offset"
     )
 
 
-def value_ranks(values: DataFrame, value: str, descending: bool = True, slices: int | None = None) -> DataFrame:
-    """Rank distinct values. ``values`` has one row per distinct ``value`` and
-    a row count ``_n``; returns ``(value, _rank, _n, _hot)`` where ``_rank`` is
-    1 + rows with a better value (ties share, next rank skips)."""
+def value_ranks(
+    values: DataFrame, value: str, descending: bool = True, slices: int | None = None, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Rank distinct values. ``values`` has one row per distinct ``value`` (and
+    ``groups``) and a row count ``_n``; returns them with ``_rank``, 1 + rows of
+    the group with a better value (ties share, next rank skips), and ``_hot``."""
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranked = running_total(values, [key], weight=F.col("_n"), slices=slices)
+    ranked = running_total(values, [key], weight=F.col("_n"), slices=slices, groups=groups)
     return ranked.select(
+        *groups,
         value,
         "_n",
         (F.col("_before") + 1).cast("int").alias("_rank"),
@@ -99,9 +121,11 @@ def rank_by(
     out: str,
     descending: bool = True,
     slices: int | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out`` = SQL ``RANK()`` over all rows of ``df`` ordered by
-    ``value`` (NULLs last). Equal values share a rank and the next skips.
+    """Add ``out`` = SQL ``RANK()`` over the rows of ``df``, or of each group of
+    equal ``groups``, ordered by ``value`` (NULLs last). Equal values share a
+    rank and the next skips. No task holds a whole group.
 
     ``df`` is read three times (value counts, hot rows, other rows), so it is
     checkpointed first: its lineage is cut and it is computed once, and a lost
@@ -109,15 +133,20 @@ def rank_by(
     """
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = value_ranks(counts, value, descending, slices).select(value, "_rank", "_hot")
-    hot = ranks.where("_hot").select(value, F.col("_rank").alias(out))
-    cold = ranks.where(~F.col("_hot")).select(value, F.col("_rank").alias(out))
+    keys = [*groups, value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = value_ranks(counts, value, descending, slices, groups).select(*keys, "_rank", "_hot")
+    hot = ranks.where("_hot").select(*keys, F.col("_rank").alias(out))
+    cold = ranks.where(~F.col("_hot")).select(*keys, F.col("_rank").alias(out))
+
+    def ranked(rows: DataFrame, side: DataFrame, how: str) -> DataFrame:
+        joined = rows.join(side, [rows[k].eqNullSafe(side[k]) for k in keys], how)
+        return joined if how == "left_anti" else joined.select(*[rows[c] for c in rows.columns], side[out])
+
     # At most HOT_VALUES rows can be hot, so this side is safe to broadcast.
-    on_hot = df.join(F.broadcast(hot), df[value].eqNullSafe(hot[value]), "inner").drop(hot[value])
-    rest = df.join(F.broadcast(hot.select(value)), df[value].eqNullSafe(hot[value]), "left_anti")
-    on_cold = rest.join(cold, rest[value].eqNullSafe(cold[value]), "inner").drop(cold[value])
-    return on_hot.unionByName(on_cold)
+    on_hot = ranked(df, F.broadcast(hot), "inner")
+    rest = ranked(df, F.broadcast(hot.select(*keys)), "left_anti")
+    return on_hot.unionByName(ranked(rest, cold, "inner"))
 
 
 def positions(df: DataFrame, order: Sequence[Column], out: str = "position", slices: int | None = None) -> DataFrame:
