@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, reports
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, reports, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -240,6 +240,19 @@ def rank_measures_by_group(spark, export_dir):
     return ranks.rank_measures_by_group(model(spark, export_dir))
 
 
+def executive_measures_with_totals(spark, export_dir):
+    """The executive page per month, per year and in total."""
+    stored = publish.store_tables(model(spark, export_dir), fresh_run_dir(spark, "star"), ["fact_orders", "dim_customers"])
+    return totals.executive_measures_with_totals(stored)
+
+
+def dashboard_measures_with_totals(spark, export_dir):
+    """The base measures of every dashboard page per quarter, per year and in
+    total, one row per value."""
+    stored = publish.store_model(model(spark, export_dir), fresh_run_dir(spark, "star"))
+    return totals.dashboard_measures_with_totals(stored)
+
+
 def churn_prediction(spark, export_dir):
     """Each customer's probability of placing no live order in the 90 days
     after the latest order date (logistic regression trained on the

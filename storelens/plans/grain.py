@@ -19,13 +19,18 @@ the values matches NULL). It follows the dashboard's rules:
 * prior-year values are the same measure over the row's period twelve months
   earlier (a single day looks back at a single day); the caller's date filters
   move with it, and periods after the calendar's last day are not formed;
+* subtotals recompute every measure for their own group instead of adding up
+  the rows above them;
+* a rank compares a member with all others under the row's other attributes,
+  and members without a value there count as zero;
 * rows where every requested measure is NULL are not returned.
 
 Plan shape: one aggregation per fact and grouping. Facts are aggregated
 below the dimension joins (order lines per order and product, orders per
 customer), so hot keys collapse map-side before any shuffle. The partial
 results are unioned and regrouped once on the caller's attributes instead of
-being chained through outer joins. Repeating a value across an unreachable
+being chained through outer joins. Subtotals come from grouping sets over those
+partial results, so each fact is still read once. Repeating a value across an unreachable
 attribute joins a broadcast list of that attribute's members, whose size is
 counted first.
 """
@@ -41,12 +46,17 @@ from pyspark.sql import functions as F
 from storelens.functions.buckets import NULL_FIRST, delivery_bucket
 from storelens.functions.numeric import blank_add, blank_sub, growth, null_if_zero, ratio
 from storelens.functions.status import CANCELLED, RETURNED, measure_kept, measure_live
+from storelens.operators.ranking import rank_by
 from storelens.plans.model import NO_COUPON, StarModel
+from storelens.sources.sinks import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,2)"
 WIDE_MONEY = "decimal(38,2)"
 PLACEHOLDER_CUSTOMER = "UNKNOWN"
 
+#: Column that numbers the groupings of a call with subtotals.
+LEVEL = "level"
+
 #: Largest member list that is broadcast to repeat a value across attributes.
 BROADCAST_MEMBERS = 100_000
 
@@ -295,15 +305,18 @@ MEASURES: dict[str, tuple] = {
     "cx_avg_resolution_days_py": (lambda: ratio(_py("days_sum"), _py("days_n")), [], ["days_sum", "days_n"]),
 }
 
-#: Rolling measure, evaluated separately (needs ``month_start`` in ``by``).
+#: Mean daily revenue of the three calendar months up to the last one of a period.
 REVENUE_3M_AVG = "revenue_3m_avg"
 
-#: Ranks are defined over every customer or product; they are served at their
-#: own grain by :func:`storelens.plans.measures.customer_revenue_rank` and
-#: :func:`storelens.plans.measures.product_revenue_profit_rank`.
-RANK_MEASURES = ("customer_revenue_rank", "merch_revenue_rank", "merch_profit_rank", "merch_rank_gap")
+#: Ranks: the attribute whose members they compare, and the measure they compare by.
+RANKS = {
+    "customer_revenue_rank": ("customer", "total_revenue"),
+    "merch_revenue_rank": ("product", "merch_revenue"),
+    "merch_profit_rank": ("product", "merch_gross_profit"),
+}
+RANK_GAP = "merch_rank_gap"
 
-MEASURE_NAMES = (*MEASURES, REVENUE_3M_AVG)
+MEASURE_NAMES = (*MEASURES, REVENUE_3M_AVG, *RANKS, RANK_GAP)
 
 
 # ------------------------------------------------------------- fact views
@@ -568,19 +581,24 @@ class _Views:
 
 # ------------------------------------------------------------- evaluation
 
-def _check(names: Sequence[str], by: Sequence[str], where: Mapping[str, Sequence]) -> None:
+def _check(names: Sequence[str], by: Sequence[str], where: Mapping[str, Sequence], levels: Sequence[Sequence[str]]) -> None:
     for n in names:
-        if n in RANK_MEASURES:
-            raise ValueError(f"{n} is a rank over every member; use its own job at its own grain")
-        if n not in MEASURES and n != REVENUE_3M_AVG:
+        if n not in MEASURE_NAMES:
             raise ValueError(f"unknown measure {n!r}")
+        member = "product" if n == RANK_GAP else RANKS.get(n, [None])[0]
+        if member and member not in by:
+            raise ValueError(f"{n} needs {member} among the grouping attributes")
     for a in (*by, *where):
         if a not in ATTRIBUTES:
             raise ValueError(f"unknown attribute {a!r}")
     if len(set(by)) != len(by):
         raise ValueError("repeated grouping attribute")
-    if REVENUE_3M_AVG in names and "month_start" not in by:
-        raise ValueError("revenue_3m_avg needs month_start among the grouping attributes")
+    if any(set(level) - set(by) for level in levels):
+        raise ValueError("a subtotal takes its attributes from the grouping")
+    if REVENUE_3M_AVG in names:
+        for a in by:
+            if a == "date" or a not in REACH["orders"] - {"order_status"}:
+                raise ValueError(f"revenue_3m_avg cannot be grouped by {a}")
 
 
 def _filter(df: DataFrame, where: Mapping[str, Sequence], attrs: Iterable[str]) -> DataFrame:
@@ -658,6 +676,7 @@ def _base_frames(
     shift: int,
     calendar,
     suffix: str,
+    levels: Sequence[Sequence[str]],
 ) -> list[DataFrame]:
     views = _Views(m, calendar[1], shift, None if "date" in by else where.get("date"))
     # Bases of one fact that group and filter on the same attributes share
@@ -676,42 +695,81 @@ def _base_frames(
         rows = getattr(views, fact)(need, names)
         rows = _filter(rows, where, filters)
         agg = rows.groupBy(*keys).agg(*[F.sum(b).alias(f"{b}{suffix}") for b in names])
-        missing = [a for a in by if a not in keys]
-        frames.append(_repeat(agg, m, missing, where, calendar))
+        for number, (level, summed) in enumerate(zip(levels, _at_levels(agg, keys, levels))):
+            missing = [a for a in level if a not in keys]
+            frames.append(_repeat(summed, m, missing, where, calendar).withColumn(LEVEL, F.lit(number)))
     return frames
 
 
-def _revenue_3m(m: StarModel, by: Sequence[str], where: Mapping[str, Sequence], calendar_end) -> DataFrame:
-    """Mean daily live revenue over each month and the two before it, per
-    the other grouping attributes. Each month's revenue and active days are
-    sent to that month and the two after it, then summed, so months without
-    orders still get a value and no window spans a whole partition."""
-    others = [a for a in by if a != "month_start"]
-    spec = _check_3m_reach(others, where)
-    views = _Views(m, calendar_end)
-    need = list(dict.fromkeys([*others, *spec, "date"]))
-    daily = _filter(views.orders(need, ["live_revenue"]), where, spec)
-    daily = daily.groupBy(*others, "date").agg(F.sum("live_revenue").alias("rev")).where(F.col("rev").isNotNull())
-    monthly = daily.groupBy(*others, F.trunc("date", "month").alias("m")).agg(
-        F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("days")
-    )
-    spread = monthly.select(
-        *others, "rev", "days", F.explode(F.array(*[F.add_months("m", k) for k in range(3)])).alias("month_start")
-    ).where(F.col("month_start") <= F.lit(calendar_end))
-    if "month_start" in where:
-        spread = _filter(spread, where, ["month_start"])
-    out = spread.groupBy(*others, "month_start").agg(F.sum("rev").alias("_rev3"), F.sum("days").alias("_days3"))
-    return out.select(*by, ratio(F.col("_rev3"), F.col("_days3")).alias(REVENUE_3M_AVG))
-
-
-def _check_3m_reach(others: Sequence[str], where: Mapping[str, Sequence]) -> list[str]:
-    reach = REACH["orders"] - {"order_status"}
-    for a in others:
-        if a not in reach:
-            raise ValueError(f"revenue_3m_avg cannot be grouped by {a}")
+def _at_levels(agg: DataFrame, keys: list[str], levels: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """``agg``, one row per ``keys``, summed up to those of them that each level has."""
+    kept = [[k for k in keys if k in level] for level in levels]
+    if all(k == keys for k in kept):
+        return [agg] * len(levels)
+    values = [c for c in agg.columns if c not in keys]
+    sets = [list(k) for k in dict.fromkeys(map(tuple, kept))]
+    summed = agg.groupingSets(sets, *keys).agg(F.grouping_id().alias("_set"), *[F.sum(v).alias(v) for v in values])
+    # Each level reads the sums, so they are computed and stored once.
+    ensure_checkpoint_dir(agg.sparkSession)
+    summed = summed.checkpoint()
+    # grouping_id has a bit for each key, the first one highest, that is set where the key is summed over.
+    ids = [sum(1 << i for i, key in enumerate(reversed(keys)) if key not in k) for k in kept]
+    return [summed.where(F.col("_set") == id_).select(*k, *values) for id_, k in zip(ids, kept)]
+
+
+def _revenue_3m(m: StarModel, where: Mapping[str, Sequence], calendar, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Mean daily live revenue over the last calendar month of each row's period
+    and the two before it, per the other grouping attributes. Each month's
+    revenue and active days are sent to that month and the two after it, then
+    summed, so months without orders still get a value and no window spans a
+    whole partition."""
     # Date filters other than month_start are applied on the day; the month
-    # filter selects result rows, so earlier months still feed the window.
-    return [a for a in where if a in reach and a != "month_start"]
+    # filter selects periods, so earlier months still feed the window.
+    filters = [a for a in where if a in REACH["orders"] - {"order_status"} and a != "month_start"]
+    others = [a for a in levels[0] if a not in DATE_ATTRS]
+    rows = _Views(m, calendar[1]).orders(list(dict.fromkeys([*others, *filters, "date"])), ["live_revenue"])
+    daily = _filter(rows, where, filters).groupBy(*others, "date").agg(F.sum("live_revenue").alias("rev"))
+    daily = daily.where(F.col("rev").isNotNull())
+    if len(levels) > 1:
+        ensure_checkpoint_dir(daily.sparkSession)
+        daily = daily.checkpoint()
+    days = _members(m, "date", calendar)
+    days = days.select("date", *[_date_attr(a, F.col("date")).alias(a) for a in DATE_ATTRS if a != "date"])
+    days = _filter(days, where, [a for a in where if a in DATE_ATTRS])
+    frames = []
+    for number, level in enumerate(levels):
+        kept = [a for a in level if a in others]
+        # A day counts once however many of the summed-over members had orders on it.
+        per_day = daily.groupBy(*kept, "date").agg(F.sum("rev").alias("rev"))
+        monthly = per_day.groupBy(*kept, F.trunc("date", "month").alias("m")).agg(
+            F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("days")
+        )
+        windows = F.explode(F.array(*[F.add_months("m", k) for k in range(3)])).alias("_last")
+        rolling = monthly.select(*kept, "rev", "days", windows).groupBy(*kept, "_last").agg(
+            ratio(F.sum("rev"), F.sum("days")).alias(REVENUE_3M_AVG)
+        )
+        # One row for each period of the calendar.
+        ends = days.groupBy(*[a for a in level if a in DATE_ATTRS]).agg(F.trunc(F.max("date"), "month").alias("_last"))
+        frames.append(rolling.join(F.broadcast(ends), "_last").drop("_last").withColumn(LEVEL, F.lit(number)))
+    return frames
+
+
+def _ranked(out: DataFrame, m: StarModel, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add the rank measures ``names`` to rows that hold the measures they
+    compare. The NULL member, which gathers what has no parent, has no rank."""
+    for name in names:
+        member, value = RANKS[name]
+        groups = [LEVEL, *[a for a in by if a != member], "_known"]
+        rows = out.withColumn("_known", F.col(member).isNotNull()).withColumn("_value", F.coalesce(F.col(value), F.lit(0)))
+        ranked = rank_by(rows, "_value", name, groups=groups)
+        # Members without a row in the group count as zero, ahead of losses.
+        dimension, key = (m.dim_customers if member == "customer" else m.dim_products), KEY_ATTRS[member]
+        sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_present"))
+        joined = ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in groups])
+        absent = F.greatest(F.lit(dimension.where(F.col(key).isNotNull()).count()) - F.col("_present"), F.lit(0))
+        rank = F.col(name) + F.when(F.col("_value") < 0, absent).otherwise(0)
+        out = joined.select(*[ranked[c] for c in out.columns], F.when(ranked["_known"], rank).cast("int").alias(name))
+    return out
 
 
 def measures(
@@ -719,16 +777,22 @@ def measures(
     names: Sequence[str],
     by: Sequence[str] = (),
     where: Mapping[str, Sequence] | None = None,
+    subtotals: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """Evaluate measures ``names`` grouped by attributes ``by`` over fact rows
     passing ``where``. Returns one row per group with a non-NULL value of
-    some measure: the ``by`` columns, then one column per measure."""
-    names = list(names)
-    by = list(by)
-    where = dict(where or {})
-    _check(names, by, where)
-
-    plain = [n for n in names if n in MEASURES]
+    some measure: the ``by`` columns, then one column per measure.
+
+    Each of ``subtotals`` is a part of ``by`` (or ``()`` for a grand total) that
+    gets rows of its own, with NULL in the other ``by`` columns. A first column
+    ``level`` then tells them apart: 0 for the rows by all of ``by``, 1 for the
+    first subtotal, and so on."""
+    names, by, where = list(names), list(by), dict(where or {})
+    levels = [by, *map(list, subtotals)]
+    _check(names, by, where, levels)
+
+    ranks = [n for n in RANKS if n in names or (RANK_GAP in names and RANKS[n][0] == "product")]
+    plain = [n for n in MEASURES if n in names or n in [RANKS[r][1] for r in ranks]]
     current = {b for n in plain for b in MEASURES[n][1]}
     prior = {b for n in plain for b in MEASURES[n][2]}
     # The calendar's first and last day bound prior-year and rolling periods
@@ -736,48 +800,37 @@ def measures(
     # fact dates, read once.
     bounds = m.date_bounds.first()
     calendar = (bounds["first_day"], bounds["last_day"])
-    calendar_end = calendar[1]
-    frames = _base_frames(m, current, by, where, 0, calendar, "")
-    if prior and calendar_end is not None:
-        frames += _base_frames(m, prior, by, where, 12, calendar, "_py")
+    frames = _base_frames(m, current, by, where, 0, calendar, "", levels)
     value_cols = [*sorted(current), *[f"{b}_py" for b in sorted(prior)]]
-
-    if frames:
-        union = None
-        for f in frames:
-            f = f.select(*by, *[F.col(c) if c in f.columns else F.lit(None).alias(c) for c in value_cols])
-            union = f if union is None else union.unionByName(f)
-        # Each frame has one row per group, so max picks the one value.
-        base = union.groupBy(*by).agg(*[F.max(c).alias(c) for c in value_cols]) if by else union.agg(
-            *[F.max(c).alias(c) for c in value_cols]
-        )
-        # One projection (not a withColumn per column, which re-analyses the
-        # whole plan each time).
-        base = base.select(
-            *by,
-            *[F.col(c) if _value_type(c) is None else F.col(c).cast(_value_type(c)).alias(c) for c in value_cols],
-        )
-        out = base.select(*by, *[MEASURES[n][0]().alias(n) for n in plain])
-    else:
-        out = None
-
+    if prior and calendar[1] is not None:
+        frames += _base_frames(m, prior, by, where, 12, calendar, "_py", levels)
     if REVENUE_3M_AVG in names:
-        rolling = _revenue_3m(m, by, where, calendar_end)
-        if out is None:
-            out = rolling
-        else:
-            cond = [out[a].eqNullSafe(rolling[a]) for a in by]
-            joined = out.join(rolling, cond, "full_outer")
-            out = joined.select(
-                *[F.coalesce(out[a], rolling[a]).alias(a) for a in by],
-                *[out[n] for n in plain],
-                rolling[REVENUE_3M_AVG],
-            )
-    out = out.select(*by, *names)
+        frames += _revenue_3m(m, where, calendar, levels)
+        value_cols.append(REVENUE_3M_AVG)
+
+    union = None
+    for f in frames:
+        f = f.select(LEVEL, *[F.col(c) if c in f.columns else F.lit(None).alias(c) for c in [*by, *value_cols]])
+        union = f if union is None else union.unionByName(f)
+    # Each frame has one row per group, so max picks the one value.
+    base = union.groupBy(LEVEL, *by).agg(*[F.max(c).alias(c) for c in value_cols])
+    # One projection (not a withColumn per column, which re-analyses the
+    # whole plan each time).
+    base = base.select(
+        LEVEL,
+        *by,
+        *[F.col(c) if _value_type(c) is None else F.col(c).cast(_value_type(c)).alias(c) for c in value_cols],
+    )
+    rolling = [REVENUE_3M_AVG] if REVENUE_3M_AVG in names else []
+    out = base.select(LEVEL, *by, *[MEASURES[n][0]().alias(n) for n in plain], *rolling)
+    if ranks:
+        out = _ranked(out, m, ranks, by)
+        if RANK_GAP in names:
+            out = out.withColumn(RANK_GAP, F.col("merch_revenue_rank") - F.col("merch_profit_rank"))
     any_value = F.lit(False)
     for n in names:
         any_value = any_value | F.col(n).isNotNull()
-    return out.where(any_value)
+    return out.where(any_value).select(*([LEVEL] if subtotals else []), *by, *names)
 
 
 _MONEY_BASES = {
@@ -786,7 +839,7 @@ _MONEY_BASES = {
 _WIDE_BASES = {"merch_cost", "gross_revenue"}
 
 
-_SCORE_BASES = {"bounce_sum", "score_sum", "order_score_sum", "days_sum"}
+_SCORE_BASES = {"bounce_sum", "score_sum", "order_score_sum", "days_sum", REVENUE_3M_AVG}
 
 
 def _value_type(col: str) -> str | None:

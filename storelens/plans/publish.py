@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,17 @@ def build_star_schema(m: StarModel, output_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def store_tables(m: StarModel, output_dir: str, names: Sequence[str]) -> StarModel:
+    """Write the tables ``names`` of ``m`` under ``output_dir`` and return a
+    model that reads these from there and all others as before."""
+    out = StarModel(m.exports)
+    for name in names:
+        path = f"{output_dir.rstrip('/')}/{name}"
+        getattr(m, name).write.parquet(path)
+        setattr(out, name, m.spark.read.parquet(path))
+    return out
+
+
 def store_model(m: StarModel, output_dir: str) -> StoredModel:
     """Write the facts and dimensions of ``m`` under ``output_dir`` and
     return the model read back from them. Jobs that read a fact several

@@ -208,3 +208,40 @@ def test_single_customers_and_products(spark):
     assert as_dict(grain.measures(m, ["customers_acquired"], by=["customer"]), ["customer"], ["customers_acquired"]) == {
         ("A",): (1,), ("B",): (1,),
     }
+
+
+def test_subtotals_recompute_ratios_and_repeat_what_they_cannot_reach(spark):
+    m = model(
+        spark,
+        raw_customers=[customer("A", country="Peru"), customer("B", country="Chile")],
+        raw_orders=[order(1, "A", "2023-12-31 10:00:00", total=10), order(2, "B", "2024-05-01 10:00:00", total=20),
+                    order(3, "A", "2024-05-01 10:00:00", total=60), order(4, "A", "2024-06-01 10:00:00", status="Cancelled", total=1)],
+        raw_campaigns=[campaign(1, 1, 45, start="2024-02-01")],
+    )
+    names = ["total_revenue", "aov", "revenue_py", "revenue_3m_avg", "total_spend"]
+    rows = grain.measures(m, names, by=["year", "country"], subtotals=[["year"], ["country"], []])
+    assert as_dict(rows, ["level", "year", "country"], names) == {
+        (0, 2023, "Peru"): (10, 10.0, None, 10.0, None), (0, 2024, "Peru"): (60, 60.0, 10, None, 45),
+        (0, 2024, "Chile"): (20, 20.0, None, None, 45),
+        (1, 2023, None): (10, 10.0, None, 10.0, None), (1, 2024, None): (80, 40.0, 10, None, 45),
+        (2, None, "Peru"): (70, 35.0, 10, None, 45), (2, None, "Chile"): (20, 20.0, None, None, 45),
+        (3, None, None): (90, 30.0, 10, None, 45),
+    }
+
+
+def test_ranks_within_other_attributes(spark, sample):
+    cols = ["customer_revenue_rank", "total_revenue"]
+    want = fixed.customer_revenue_rank(sample).where("total_revenue is not null and customer_id is not null")
+    got = grain.measures(sample, cols, by=["customer"]).where("customer is not null and total_revenue is not null")
+    assert_same(got, want.toDF("customer", "total_revenue", "customer_revenue_rank"), ["customer"], cols)
+    m = model(
+        spark,
+        raw_products=[product(1, cost=1), product(2, cost=30), product(3, cost=2), product(4), product(5)],
+        raw_orders=[order(1, "A", "2023-05-01 10:00:00"), order(2, "A", "2024-05-01 10:00:00")],
+        raw_order_items=[item(1, 1), item(1, 2, qty=2), item(2, 1, qty=2), item(2, 3, qty=3)],
+    )
+    names = ["merch_revenue_rank", "merch_profit_rank", "merch_rank_gap"]
+    # In 2023 product 2 makes a loss, so the three products without sales come before it.
+    assert as_dict(grain.measures(m, names, by=["product", "year"]), ["year", "product"], names) == {
+        (2023, 1): (2, 1, 1), (2023, 2): (1, 5, -4), (2024, 1): (2, 2, 0), (2024, 3): (1, 1, 0),
+    }
