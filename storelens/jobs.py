@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, reports, totals
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -47,6 +47,12 @@ def build_star_schema(spark: SparkSession, export_dir: str) -> DataFrame:
     return publish.build_star_schema(model(spark, export_dir), folder)
 
 
+def refresh_star_schema(spark: SparkSession, export_dir: str, cutoff: str = "2024-12-31 23:59:59") -> DataFrame:
+    """Publish the star schema as of ``cutoff``, bring it up to date with the
+    orders and customers exported later, and report what changed in each table."""
+    return refresh.refresh_star_schema(spark, Exports(spark, export_dir), fresh_run_dir(spark, "star"), cutoff)
+
+
 def fact_orders(spark, export_dir):
     """Deduplicated order fact."""
     return model(spark, export_dir).fact_orders

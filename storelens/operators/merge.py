@@ -1,66 +1,109 @@
-"""Merge batches into a stored table by key.
-
-The table is a folder of numbered versions. A merge only appends the batch to
-the newest version, so its cost grows with the batch and not with the table,
-and no stored file is ever replaced. Readers apply the table's survivor rule,
-which picks one row per key from a set of rows: a batch that is merged again,
-or in part before a stop and then in full, selects the same rows.
-
-:func:`compact` writes the surviving rows as the next version. A version
-counts once Spark has marked its write as finished, so readers see the old one
-until then. Older versions stay until their owner removes them. A table takes
-one writer at a time.
+"""Tables that later batches update by key.
+
+Rows lie in hash buckets of the key. An update reads and writes only the
+buckets that its batch falls in, so its cost follows the batch and not the
+table. New buckets go beside the old ones; a snapshot then lists the current
+folder of each bucket. Readers see the last snapshot that Spark has marked as
+finished, so a stop at any point leaves the table as it was, and a snapshot
+taken earlier stays readable. An update that changes nothing adds no snapshot.
+
+Older buckets stay until their owner removes them. A table takes one writer at
+a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def _versions(spark: SparkSession, path: str, finished: bool) -> list[int]:
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    pattern = hadoop.Path(f"{path}/version=*/_SUCCESS" if finished else f"{path}/version=*")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = [f.getPath().getParent() if finished else f.getPath() for f in found]
-    return [int(folder.getName().removeprefix("version=")) for folder in folders]
-
-
-def _newest(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest finished version."""
-    finished = _versions(spark, path, finished=True)
-    return f"{path}/version={max(finished)}" if finished else None
-
-
-def store_version(rows: DataFrame, path: str) -> None:
-    """Store ``rows`` as the newest version of the table at ``path``."""
-    number = max(_versions(rows.sparkSession, path, finished=False), default=0) + 1
-    rows.write.parquet(f"{path}/version={number}")
-
-
-def merge_batch(batch: DataFrame, path: str) -> None:
-    """Add ``batch`` to the table at ``path``, which need not exist yet."""
-    newest = _newest(batch.sparkSession, path)
-    if newest:
-        batch.write.mode("append").parquet(newest)
-    else:
-        store_version(batch, path)
-
-
-def read_stored(
-    spark: SparkSession, path: str, schema: StructType, survivor: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """One row per key under the survivor rule; no rows if nothing is stored."""
-    newest = _newest(spark, path)
-    rows = spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
-    return survivor(rows)
-
-
-def compact(
-    spark: SparkSession, path: str, schema: StructType, survivor: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Store the surviving rows alone as the next version. To be run now and
-    then, as merged batches make reads slower."""
-    store_version(read_stored(spark, path, schema, survivor), path)
+from storelens.operators.ranking import default_slices
+
+#: Folder number of each bucket's rows.
+Snapshot = dict[int, int]
+SNAPSHOT = "bucket int, version int, buckets int"
+
+
+class KeyedTable:
+    """The table at ``path``, which need not exist yet. A bucket should fit in a
+    task; a table starts with ``buckets``, or as many as the session has shuffle
+    partitions, and keeps that number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int | None = None):
+        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
+        self.buckets = buckets or default_slices(spark)
+
+    def snapshot(self) -> Snapshot:
+        """The current folders; empty before the first update."""
+        finished = self._numbers("snapshot=*/_SUCCESS")
+        if not finished:
+            return {}
+        listed = self.spark.read.schema(SNAPSHOT).parquet(f"{self.path}/snapshot={max(finished)}").collect()
+        self.buckets = listed[0]["buckets"] if listed else self.buckets
+        return {row["bucket"]: row["version"] for row in listed}
+
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """All rows, now or as of ``snapshot``."""
+        folders = (self.snapshot() if snapshot is None else snapshot).items()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/rows={version}/bucket={bucket}" for bucket, version in folders]
+        )
+
+    def merge(self, batch: DataFrame, survivor: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``batch`` and keep the rows that ``survivor`` picks for each key. If
+        it picks the same rows from any order of batches, a batch merged again,
+        or in part before a stop and then in full, changes nothing."""
+        self.update(batch, lambda stored, new: survivor(stored.unionByName(new)))
+
+    def remove(self, keys: DataFrame) -> None:
+        """Drop all rows whose key is in the column of that name in ``keys``."""
+        self.update(keys, lambda stored, gone: stored.join(gone.select(self.key), self.key, "left_anti"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        current = self.snapshot()
+        self._store(rows, current, range(self.buckets))
+
+    def update(self, batch: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of the buckets that ``batch`` falls in by
+        ``change(stored, batch)``, which must keep every row in its bucket."""
+        current = self.snapshot()
+        touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
+        if touched:
+            stored = self.read({bucket: current[bucket] for bucket in touched if bucket in current})
+            self._store(change(stored, batch), current, touched)
+
+    def _store(self, rows: DataFrame, before: Snapshot, touched: Iterable[int]) -> None:
+        version = max(self._numbers("rows=*"), default=0) + 1
+        columns = [f.name for f in self.schema]
+        rows.select(*columns, self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/rows={version}")
+        written = {int(number): version for number in self._numbers(f"rows={version}/bucket=*")}
+        old = self._digests({bucket: before[bucket] for bucket in touched if bucket in before})
+        new = self._digests(written)
+        changed = [bucket for bucket in touched if old.get(bucket) != new.get(bucket)]
+        if changed or not before:
+            kept = {bucket: number for bucket, number in before.items() if bucket not in changed}
+            kept |= {bucket: version for bucket in changed if bucket in written}
+            snapshot = self.spark.createDataFrame([(*folder, self.buckets) for folder in kept.items()], SNAPSHOT)
+            snapshot.coalesce(1).write.parquet(f"{self.path}/snapshot={version}")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _digests(self, snapshot: Snapshot) -> dict[int, tuple]:
+        """Count and hash sum of each bucket's rows, whatever their order."""
+        if not snapshot:
+            return {}
+        rows = F.xxhash64(F.to_json(F.struct(*[f.name for f in self.schema]))).cast("decimal(38,0)")
+        found = self.read(snapshot).groupBy(self._bucket()).agg(F.count(F.lit(1)), F.sum(rows)).collect()
+        return {bucket: (count, total) for bucket, count, total in found}
+
+    def _numbers(self, pattern: str) -> list[int]:
+        """The numbers behind the last ``=`` of the folders that match ``pattern``."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [int(f.getPath().toString().removesuffix("/_SUCCESS").rpartition("=")[2]) for f in found]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import micros_since_epoch, timestamp_from_micros
-from storelens.operators.merge import merge_batch, read_stored, store_version
+from storelens.operators.merge import KeyedTable
 from storelens.plans.model import (
     DIM_CUSTOMERS_COLUMNS,
     FACT_ORDERS_COLUMNS,
@@ -45,6 +45,8 @@ def split_by_time(rows: DataFrame, column: str, cutoff, batches: int) -> tuple[D
     t = F.col(column)
     initial = rows.where(t <= F.lit(cutoff))
     later = rows.where(~(t <= F.lit(cutoff)) | t.isNull())
+    if batches == 1:
+        return initial, [later]
     edges = later.select(micros_since_epoch(t).alias("_t")).approxQuantile(
         "_t", [i / batches for i in range(1, batches)], 0.001
     )
@@ -76,10 +78,10 @@ def upsert_customers(
     would), and return the customer dimension read back from storage."""
     rows = standardise_customers(raw_customers)
     initial, later = split_by_time(rows, "exported_at", cutoff, batches)
-    store_version(dedupe_customers(initial), table_dir)
-    for batch in [*later, later[-1]]:
-        merge_batch(batch, table_dir)
-    return customers_view(read_stored(spark, table_dir, rows.schema, dedupe_customers))
+    table = KeyedTable(spark, table_dir, rows.schema, "customer_id")
+    for batch in [initial, *later, later[-1]]:
+        table.merge(batch, dedupe_customers)
+    return customers_view(table.read())
 
 
 def upsert_orders(
@@ -93,10 +95,10 @@ def upsert_orders(
     the later rows batch by batch (the last batch twice), and return the order
     fact read back from storage."""
     initial, later = split_by_time(raw_orders, "loaded_at", cutoff, batches)
-    store_version(dedupe_orders(initial), table_dir)
-    for batch in [*later, later[-1]]:
-        merge_batch(batch, table_dir)
-    return orders_view(read_stored(spark, table_dir, raw_orders.schema, dedupe_orders))
+    table = KeyedTable(spark, table_dir, raw_orders.schema, "order_id")
+    for batch in [initial, *later, later[-1]]:
+        table.merge(batch, dedupe_orders)
+    return orders_view(table.read())
 
 
 def median_time(rows: DataFrame, column: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.calendar import month_label
 from storelens.functions.status import CANCELLED
-from storelens.operators.merge import merge_batch, read_stored, store_version
+from storelens.operators.merge import KeyedTable
 from storelens.plans.incremental import orders_view
 from storelens.plans.model import dedupe_orders
 from storelens.sources.schemas import RAW_ORDERS
@@ -40,8 +40,10 @@ def ingest_orders(
     are never dropped: there is no watermark, the merge decides by the rule.
     Returns the order fact read back from the table."""
 
+    table = KeyedTable(spark, table_dir, RAW_ORDERS, "order_id")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_dir)
+        table.merge(batch, dedupe_orders)
 
     query = (
         order_stream(spark, landing_dir, files_per_batch)
@@ -51,7 +53,7 @@ def ingest_orders(
         .start()
     )
     query.awaitTermination()
-    return orders_view(read_stored(spark, table_dir, RAW_ORDERS, dedupe_orders))
+    return orders_view(table.read())
 
 
 def maintain_monthly_revenue(
@@ -64,12 +66,13 @@ def maintain_monthly_revenue(
     """Take in the order stream until drained, then publish live revenue and
     order count per month of the merged orders. An order counts once, by its
     surviving row, and a cancelled order leaves its month. ``table_dir`` holds
-    the merged orders and the monthly table, whose last version stays readable
+    the merged orders and the monthly table, whose last snapshot stays readable
     until the new one is complete."""
     orders = ingest_orders(spark, landing_dir, f"{table_dir}/orders", checkpoint_dir, files_per_batch)
     monthly = monthly_revenue_batch(orders)
-    store_version(monthly, f"{table_dir}/months")
-    return read_stored(spark, f"{table_dir}/months", monthly.schema, lambda months: months)
+    months = KeyedTable(spark, f"{table_dir}/months", monthly.schema, "order_month", buckets=1)
+    months.replace(monthly)
+    return months.read()
 
 
 def monthly_revenue_batch(fact_orders: DataFrame) -> DataFrame:

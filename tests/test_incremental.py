@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from builders import order
-from storelens.operators.merge import compact, merge_batch, read_stored
+from storelens.operators.merge import SNAPSHOT, KeyedTable
 from storelens.plans.model import dedupe_orders
 from storelens.sources.schemas import RAW_ORDERS
 
@@ -22,65 +24,78 @@ SECOND = [
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    """A function that merges rows into a stored table and one that reads it."""
-    path = str(tmp_path / "orders")
+def orders(spark, tmp_path):
+    """An empty stored table with functions that merge rows into it and read it."""
+    table = KeyedTable(spark, str(tmp_path / "orders"), RAW_ORDERS, "order_id", buckets=8)
 
     def frame(rows):
         return spark.createDataFrame(rows, RAW_ORDERS)
 
-    def stored():
-        rows = read_stored(spark, path, RAW_ORDERS, dedupe_orders).collect()
-        return sorted((r["order_id"], r["order_status"], int(r["order_total"])) for r in rows)
-
-    return path, frame, stored
+    return SimpleNamespace(
+        table=table,
+        frame=frame,
+        merge=lambda rows: table.merge(frame(rows), dedupe_orders),
+        stored=lambda: sorted((r["order_id"], r["order_status"], int(r["order_total"])) for r in table.read().collect()),
+        files=lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")},
+    )
 
 
 AFTER_BOTH = [(1, "Cancelled", 11), (2, "Delivered", 20), (3, "Delivered", 30)]
 
 
-def test_latest_row_of_each_order_survives_whatever_batch_brought_it(table):
-    path, frame, stored = table
-    assert stored() == []
-    for batch in (FIRST, SECOND, SECOND):
-        merge_batch(frame(batch), path)
-    assert stored() == AFTER_BOTH
+def test_one_stored_row_per_order_whatever_batch_brought_it(orders):
+    assert orders.stored() == []
+    for batch in (FIRST, SECOND, SECOND, FIRST):
+        orders.merge(batch)
+    assert orders.stored() == AFTER_BOTH
+
+
+def test_repeated_batch_leaves_the_table_as_it_was(orders):
+    orders.merge(FIRST)
+    orders.merge(SECOND)
+    snapshot = orders.table.snapshot()
+    orders.merge(SECOND)
+    orders.merge([])
+    assert orders.table.snapshot() == snapshot
 
 
-def test_stop_inside_a_merge_loses_no_order(table):
-    path, frame, stored = table
-    merge_batch(frame(FIRST), path)
-    before = stored()
-    fails = frame(SECOND).repartition(3, "order_id").withColumn(
+def test_stop_inside_a_merge_loses_no_order(orders):
+    orders.merge(FIRST)
+    before = orders.stored()
+    fails = orders.frame(SECOND).repartition(3, "order_id").withColumn(
         "customer_id", F.when(F.col("order_id") == 3, F.raise_error(F.lit("stopped")).cast("string"))
         .otherwise(F.col("customer_id"))
     )
     with pytest.raises(Exception, match="stopped"):
-        merge_batch(fails, path)
-    assert stored() == before
-    # A stop while finished files move into place leaves some of them there.
-    merge_batch(frame(SECOND[:1]), path)
-    merge_batch(frame(SECOND), path)
-    assert stored() == AFTER_BOTH
-
-
-def test_merge_leaves_stored_files_alone(table, tmp_path):
-    path, frame, stored = table
-    merge_batch(frame(FIRST), path)
-    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "orders").rglob("*.parquet")}
-    merge_batch(frame(SECOND), path)
-    assert files.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "orders").rglob("*.parquet")}.items()
-
-
-def test_compacting_keeps_one_row_per_order(spark, table):
-    path, frame, stored = table
-    merge_batch(frame(FIRST), path)
-    merge_batch(frame(SECOND), path)
-    compact(spark, path, RAW_ORDERS, dedupe_orders)
-    assert stored() == AFTER_BOTH
-    assert spark.read.parquet(f"{path}/version=2").count() == 3
-    # An unfinished version is passed over.
-    frame(FIRST).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=3")
-    assert stored() == AFTER_BOTH
-    merge_batch(frame([order(4, "C1", "2024-02-01 00:00:00", total=5)]), path)
-    assert stored() == [*AFTER_BOTH, (4, "Delivered", 5)]
+        orders.table.merge(fails, dedupe_orders)
+    assert orders.stored() == before
+    # Buckets written by a merge that stopped before its snapshot was finished count for nothing.
+    orders.frame(SECOND).write.parquet(f"{orders.table.path}/rows=7/bucket=1")
+    orders.table.spark.createDataFrame([(1, 7, 8)], SNAPSHOT).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{orders.table.path}/snapshot=7")
+    assert orders.stored() == before
+    orders.merge(SECOND)
+    assert orders.stored() == AFTER_BOTH
+
+
+def test_merge_rewrites_only_the_buckets_of_its_batch(orders):
+    orders.merge([order(i, "C1", "2024-01-01 10:00:00", total=i) for i in range(50)])
+    before, files = orders.table.snapshot(), orders.files()
+    orders.merge([order(7, "C1", "2024-01-02 10:00:00", total=70)])
+    after = orders.table.snapshot()
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+    assert files.items() <= orders.files().items()
+    assert [t for i, _, t in orders.stored() if i == 7] == [70] and len(orders.stored()) == 50
+    # An earlier snapshot stays readable.
+    assert orders.table.read(before).where("order_id = 7").first()["order_total"] == 7
+
+
+def test_removed_and_replaced_rows(orders):
+    orders.merge([*FIRST, *SECOND])
+    orders.table.remove(orders.frame(SECOND[1:]))
+    assert orders.stored() == AFTER_BOTH[:1]
+    orders.table.remove(orders.frame(SECOND))
+    assert orders.stored() == []
+    orders.table.replace(orders.frame(FIRST))
+    assert orders.stored() == [(1, "Delivered", 10), (2, "Delivered", 20)]
