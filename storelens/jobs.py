@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, totals
+from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, timelines, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -346,6 +346,24 @@ def approx_active_customers_by_month(spark, export_dir):
     return measures.approx_active_customers_by_month(model(spark, export_dir))
 
 
+# ---------------------------------------------------------------- timelines
+
+def ticket_backlog_by_month(spark, export_dir):
+    return timelines.ticket_backlog_by_month(model(spark, export_dir))
+
+
+def channel_daily_panel(spark, export_dir):
+    return timelines.channel_daily_panel(model(spark, export_dir))
+
+
+def customer_monthly_snapshot(spark, export_dir):
+    return timelines.customer_monthly_snapshot(model(spark, export_dir))
+
+
+def cohort_retention_value(spark, export_dir):
+    return timelines.cohort_retention_value(model(spark, export_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def data_quality_summary(spark, export_dir):
