@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
 from storelens.llm.fingerprints import simhash_column
-from storelens.llm.tables import row_key, stored
+from storelens.llm.tables import row_key, stored, whole_row
 
 HALF = 0xFFFFFFFF
 COVERING_RADIUS = 1
@@ -64,14 +64,15 @@ def near_duplicates(
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat id and text are one document; null ids come last.
+    Rows that repeat id and text are one document; null ids come last. Texts
+    without words are near-duplicates of each other; no documents, no rows.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull(id_col), id_col, "key"))["key"]
     kept = stored(groups.groupBy("component").agg(first.alias("key")).select(F.col("key.a").alias("_a"), F.col("key.b").alias("_b")))
     key = row_key(docs[id_col], docs[text_col])
-    keyed = docs.select("*", key["a"].alias("_a"), key["b"].alias("_b"))
-    return keyed.join(kept, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).select(*docs.columns)
+    keyed = docs.select(whole_row(docs), key["a"].alias("_a"), key["b"].alias("_b"))
+    return keyed.join(kept, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).select("_row.*")
 
 
 def links(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from storelens.llm.tables import row_key, stored
+from storelens.llm.tables import row_key, stored, whole_row
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
@@ -48,7 +48,8 @@ def fixed_spans(text: str) -> list[Span]:
     """
     found = list(_emails(text))
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", match[0]) if match.end() - match.start() <= 37 else ""
@@ -90,9 +91,13 @@ def seeds(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int]]:
 
 def candidates(text: str, fixed: list[Span]) -> Iterator[tuple[str, int, int]]:
     """Words with digits that no fixed format covers: the word before them in lower case, start, end."""
+    covered, next_, reach = sorted((start, end) for _, start, end in fixed), 0, 0
     for match in CANDIDATE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip(".-"))
-        if end - start >= LEAST_CANDIDATE and not any(s < end and start < e for _, s, e in fixed):
+        while next_ < len(covered) and covered[next_][0] < end:
+            reach = max(reach, covered[next_][1])
+            next_ += 1
+        if end - start >= LEAST_CANDIDATE and reach <= start:
             before = _word_before(text, start)
             if before:
                 yield before, start, end
@@ -112,6 +117,8 @@ def learn_patterns(
     mean of its patterns, and a pattern as much as the mean of its identifiers
     and one more that counts 0. Patterns with that much ``confidence`` are
     trusted if they were seen ``least_support`` times, however large the corpus.
+    Null texts and columns other than ``text_col`` are ignored; texts without
+    digits give no patterns.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,7 +161,8 @@ def find_personal_data(
     ``patterns`` come from ``learn_patterns`` and may be any number. Those behind
     more than a thousandth of all words are fewer than a thousand and go to every
     task; words behind any other are joined to it, so no key of the join is hot.
-    Null ids and repeated rows are kept.
+    Null ids and repeated rows are kept, and null texts have no spans. A table
+    without rows gives none; a column named ``into`` is replaced.
     """
     total = patterns.agg(F.sum("support")).first()[0] or 0
     common = {row["pattern"]: row["trusted"] for row in patterns.where(F.col("support") * COMMON > total).collect()}
@@ -181,8 +189,8 @@ def find_personal_data(
     direct = personal_spans(F.col(text_col), {word: 1.0 for word, trusted in common.items() if trusted})
     by_start = lambda x, y: F.signum(x["start"] - y["start"]).cast("int")
     spans = F.when(F.isnull("_learned"), F.col("_direct")).otherwise(F.array_sort(F.concat("_direct", "_learned"), by_start))
-    joined = docs.select("*", key.alias("_key"), direct.alias("_direct")).join(learned, "_key", "left")
-    return joined.withColumn(into, spans).drop("_key", "_direct", "_learned")
+    joined = docs.select(whole_row(docs, into), key.alias("_key"), direct.alias("_direct")).join(learned, "_key", "left")
+    return joined.select("_row.*", spans.alias(into))
 
 
 def personal_spans(text: Column, patterns: Mapping[str, float]) -> Column:

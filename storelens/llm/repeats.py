@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import row_key, stored
+from storelens.llm.tables import row_key, stored, whole_row
 
 #: Windows in a run and windows looked at together, at most.
 LONGEST_RUN, SLICE = 4096, 1 << 20
@@ -69,10 +69,9 @@ def remove_repeats(
         .agg(F.flatten(F.collect_list("spans")).alias("_spans"))
     )
     key = row_key(id_, text)
-    keyed = docs.select(*[docs[c] for c in docs.columns if c != into], key["a"].alias("_a"), key["b"].alias("_b"))
-    joined = keyed.join(spans, (F.col("_a") == spans["a"]) & (F.col("_b") == spans["b"]), "left")
-    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    return joined.withColumn(into, _cut(data, F.col("_spans"))).drop("_a", "_b", "a", "b", "_spans")
+    keyed = docs.select(whole_row(docs, into), text.alias("_text"), key["a"].alias("a"), key["b"].alias("b"))
+    data = F.coalesce(F.col("_text"), F.lit("")).cast("binary")
+    return keyed.join(spans, ["a", "b"], "left").select("_row.*", _cut(data, F.col("_spans")).alias(into))
 
 
 def _runs(length: int):

@@ -15,6 +15,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def whole_row(df: DataFrame, *but: str) -> Column:
+    """All columns of ``df``, except those named in ``but``, as the struct
+    ``_row``. Carried that way, they never clash with a step's own columns."""
+    return F.struct(*[df[c] for c in df.columns if c not in but]).alias("_row")
+
+
 def row_key(*columns: Column) -> Column:
     """A 128-bit key of a row's values; never null, equal for equal values.
 
