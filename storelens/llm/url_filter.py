@@ -17,25 +17,43 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Invented addresses to train from: those to block sell, lure or track; those to allow inform.
-BLOCKED_EXAMPLES = [
-    "cheap-pills.test/buy", "pills-discount.test/order/2", "pharmacy-deals.test/viagra", "www.buy-pills.test/en/10",
-    "casino-bonus.test/play", "www.casino-win.test/slots/7", "poker-casino.test/en/3", "win-money.test/jackpot",
-    "spam-links.test/a/1", "link-farm.test/en/55", "spam-farm.test/de/8", "free-farm-clicks.test/x",
-    "ads-server.test/banner/9", "track-ads.test/pixel", "ads-track.test/fr/12", "click-track.test/redirect/4",
-    "xxx-cams.test/live", "adult-dating.test/join", "cheap-loans.test/apply", "replica-watches.test/sale",
-    "sports-bets.test/en/odds", "free-bets-today.test/join", "adult-videos.test/en/4", "www.adult-chat.test/fr/9",
-]
-ALLOWED_EXAMPLES = [
-    "www.city-library.test/en/opening-hours", "news.daily-herald.test/world/2024", "blog.gardener.test/en/roses",
-    "university.test/research/physics", "docs.python-guide.test/tutorial/3", "museum.test/fr/collection/12",
-    "www.weather-office.test/forecast", "m.recipes.test/de/brot", "history-society.test/en/archive/88",
-    "blog.thornton.test/en/640", "school.test/es/cursos", "www.hospital.test/patients/visit", "maps.test/de/berlin",
-    "science-journal.test/articles/771", "blog.anderson.test/fr/17", "www.river-trust.test/en/296",
-    "theatre.test/programme", "parliament.test/debates/5", "m.otherton.test/en/25", "www.therin.test/es/533",
-    "the-thatcher.test/en/71", "www.thebluebook.test/en/9", "healthy-thoughts.test/en/402", "m.earth-this-month.test/fr/6",
-    "blog.withthem.test/de/33", "nothing-but-thread.test/en/15", "thames-path.test/en/8120", "ththing.test/en/77",
-]
+#: Invented addresses to train from. Those to block sell, lure or track.
+BLOCKED_EXAMPLES = """
+    best-pills-online.test/buy-now www.discount-pharmacy.test/viagra/order rx-meds-cheap.test/cialis weightloss-miracle.test/offer
+    www.slim-fast-pills.test/free-trial keto-burn.test/buy?aff=12 hair-regrowth.test/discount online-casino-royal.test/bonus
+    www.slots-jackpot.test/play/777 poker-win-cash.test/join sportsbet-odds.test/free-bet bet-and-win.test/signup/bonus
+    roulette-tips.test/casino lotto-winner.test/claim-prize you-won-a-phone.test/claim free-gift-cards.test/survey
+    www.hot-singles-chat.test/girls xxx-video-tube.test/watch/91 adult-webcams.test/live sexy-dating.test/join-free
+    porn-clips.test/free/hd escort-girls.test/city nude-pics.test/gallery/3 payday-loans-fast.test/apply
+    instant-cash-loan.test/no-credit-check debt-relief-now.test/offer www.cheap-credit.test/apply-now crypto-doubler.test/invest
+    bitcoin-profit-bot.test/signup forex-millionaire.test/secret make-money-home.test/earn-cash get-rich-quick.test/join
+    replica-rolex.test/shop/sale fake-handbags.test/outlet www.designer-outlet-sale.test/cheap/70-off cheap-sneakers.test/buy/sale
+    buy-followers.test/instagram buy-backlinks.test/seo/package seo-link-exchange.test/links/4 free-directory-submit.test/add-link
+    article-spinner.test/spam/12 link-wheel.test/out?id=9 clickbank-offers.test/aff/go ad-tracker.test/click?cid=31
+    pixel-track.test/imp/728x90 banner-ads-server.test/adserve/9 popunder-ads.test/redirect/88 www.affiliate-clicks.test/track/out
+    free-movie-download.test/torrent/hd crack-keygen.test/serial/full warez-files.test/download/crack mp3-free-download.test/get
+    verify-account-login.test/secure/update bank-login-confirm.test/signin/verify paypall-support.test/limited/account
+    essay-writing-cheap.test/order buy-diploma.test/degree/order cheap-flights-deals.test/promo/click vape-discount.test/coupon
+""".split()
+#: Those to allow inform, teach or belong to people and institutions.
+ALLOWED_EXAMPLES = """
+    www.city-library.test/opening-hours university.test/research/physics news-herald.test/world/2023/05/election
+    museum-of-history.test/collection/12 docs.parser-guide.test/tutorial/3 blog.gardening-notes.test/roses weather-office.test/forecast/coast
+    recipes-from-home.test/bread/rye parliament.test/debates/2021/march school-district.test/calendar hospital.test/patients/visiting
+    journal-of-botany.test/articles/771 www.mountain-club.test/trails/north river-trust.test/reports/annual theatre.test/programme/autumn
+    encyclopedia.test/wiki/Volcano en.dictionary.test/word/harbour forum.woodworking.test/thread/8812 maths-help.test/algebra/lesson-4
+    open-source-project.test/docs/install code-archive.test/projects/parser/readme www.town-council.test/minutes/2020
+    astronomy-society.test/observing/planets old-maps.test/europe/1820 local-paper.test/sport/football/report
+    farmers-weekly.test/crops/wheat birdwatching.test/species/heron railway-history.test/stations/57 poetry-archive.test/poets/letters
+    language-course.test/lessons/grammar chess-club.test/games/1988 orchestra.test/concerts/season www.law-review.test/cases/contract
+    statistics-bureau.test/tables/population health-service.test/conditions/asthma philosophy-notes.test/essays/ethics
+    photography-diary.test/2019/iceland cycling-routes.test/lakes family-tree.test/surnames/miller kitchen-chemistry.test/experiments
+    film-festival.test/reviews/documentary science-daily.test/articles/ocean-currents computing-history.test/machines/early
+    blog.travelling-slowly.test/2016/portugal archive.letters.test/volume/2/page/40 knitting-patterns.test/scarves village-hall.test/events
+    geology-field-trips.test/notes/limestone translation-forum.test/questions/311 student-union.test/about www.church-music.test/choir
+    bibliothek.test/kataloge/neu musee.test/expositions/peinture universidad.test/facultad/historia zeitung.test/politik/artikel/90
+    m.regional-news.test/story/4410 people.institute.test/staff/publications woodland-trust.test/visit home.old-radio.test/repair/valves
+""".split()
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
@@ -61,7 +79,7 @@ def matching_rule(host_: Column, path_: Column, rules: Sequence[tuple[str, str,
     A rule fits its host and every subdomain of it, on paths that start with the
     rule's. Rules are configuration: each becomes a condition of the plan.
     """
-    best = F.lit(None)
+    best = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule_host, rule_path, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((host_ == rule_host) | F.endswith(host_, F.lit("." + rule_host))) & F.startswith(path_, F.lit(rule_path))
         best = F.when(fits, F.struct(F.lit(rule_host + rule_path).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(best)
