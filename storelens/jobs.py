@@ -266,6 +266,11 @@ def churn_prediction(spark, export_dir):
     return churn.churn_prediction(model(spark, export_dir))
 
 
+def churn_backtest(spark, export_dir):
+    """Churn scores as of 90 days ago beside what happened since."""
+    return churn.churn_backtest(model(spark, export_dir))
+
+
 def marketing_mix_model(spark, export_dir):
     """Per channel: baseline monthly revenue, marginal return on spend and
     attributed revenue from a least-squares fit of monthly revenue of the

@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.status import CANCELLED, RETURNED, measure_live
+from storelens.functions.status import CANCELLED, RETURNED, measure_live, report_live
 from storelens.plans.model import StarModel
 
 FEATURES = [
@@ -55,7 +55,8 @@ def latest_order_date(m: StarModel) -> dt.date | None:
 
 def features_as_of(m: StarModel, as_of: dt.date) -> DataFrame:
     """One row per customer of the dimension with the features as of
-    ``as_of`` (orders and tickets dated on or before it)."""
+    ``as_of`` (orders and tickets dated on or before it; a ticket's score is
+    known once it is resolved)."""
     day = F.lit(as_of)
     orders = m.fact_orders.where(F.col("order_date") <= day).groupBy("customer_id").agg(
         F.max(F.when(measure_live(), F.col("order_date"))).alias("last_live"),
@@ -66,7 +67,7 @@ def features_as_of(m: StarModel, as_of: dt.date) -> DataFrame:
     )
     tickets = m.fact_support_tickets.where(F.col("opened_date") <= day).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tickets"),
-        F.avg("satisfaction_score").cast("double").alias("avg_satisfaction"),
+        F.avg(F.when(F.col("resolved_date") <= day, F.col("satisfaction_score"))).cast("double").alias("avg_satisfaction"),
     )
     customers = m.dim_customers.where(F.col("customer_id") != F.lit(PLACEHOLDER_CUSTOMER)).select("customer_id", "signup_date")
     joined = customers.join(orders, "customer_id", "left").join(tickets, "customer_id", "left")
@@ -133,3 +134,23 @@ def churn_prediction(m: StarModel, horizon_days: int = 90) -> DataFrame:
     cutoff = latest - dt.timedelta(days=horizon_days)
     model = fit(training_set(m, cutoff, horizon_days))
     return score(model, features_as_of(m, latest))
+
+
+def churn_backtest(m: StarModel, horizon_days: int = 90) -> DataFrame:
+    """Churn scores as of ``horizon_days`` before the latest order date, beside
+    what happened since, for every customer who had ordered by then.
+
+    The model is trained on the window that ends at that day, so nothing later
+    reaches a score. Without customers to train from, every score is 0.5."""
+    latest = latest_order_date(m)
+    cutoff = (latest or dt.date(1970, 1, 1)) - dt.timedelta(days=horizon_days)
+    live = m.fact_orders.where(report_live())
+    after = live.where(F.col("order_date") > F.lit(cutoff)).select("customer_id").distinct().withColumn("_back", F.lit(True))
+    ordered = live.where(F.col("order_date") <= F.lit(cutoff)).select("customer_id")
+    customers = features_as_of(m, cutoff).join(ordered, "customer_id", "left_semi")
+    training = training_set(m, cutoff - dt.timedelta(days=horizon_days), horizon_days).where("has_ordered = 1")
+    if training.isEmpty():
+        scored = customers.withColumn("churn_probability", F.lit(0.5))
+    else:
+        scored = score(fit(training), customers)
+    return scored.join(after, "customer_id", "left").select("customer_id", F.isnull("_back").alias("churned"), "churn_probability")

@@ -61,3 +61,20 @@ def test_every_customer_gets_a_probability(spark):
     stopped = [r["churn_probability"] for r in rows if int(r["customer_id"][1:]) % 2 == 1]
     ordering = [r["churn_probability"] for r in rows if int(r["customer_id"][1:]) % 2 == 0]
     assert min(stopped) > max(ordering)
+
+
+def test_backtest_sees_nothing_after_its_cutoff(spark):
+    m = built_history(spark)
+    rows = {r["customer_id"]: r for r in churn.churn_backtest(m).collect()}
+    orders = m.fact_orders.collect()
+    cutoff = max(r["order_date"] for r in orders) - dt.timedelta(days=90)
+    live = [(r["customer_id"], r["order_date"] > cutoff) for r in orders if r["order_status"] != "Cancelled"]
+    assert {c: r["churned"] for c, r in rows.items()} == {c: (c, True) not in live for c, late in live if not late}
+    stopped, ordering = ([r["churn_probability"] for r in rows.values() if r["churned"] == c] for c in (True, False))
+    assert min(stopped) > max(ordering)
+    # Later orders that turn out cancelled change the outcomes, not the scores.
+    late = F.col("order_date") > F.lit(cutoff)
+    m.fact_orders = m.fact_orders.withColumn("order_status", F.when(late, "Cancelled").otherwise(F.col("order_status")))
+    again = {r["customer_id"]: r for r in churn.churn_backtest(m).collect()}
+    assert all(r["churned"] for r in again.values())
+    assert {c: r["churn_probability"] for c, r in again.items()} == {c: r["churn_probability"] for c, r in rows.items()}
