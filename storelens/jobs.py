@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, churn, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, timelines, totals
+from storelens.plans import alerts, baskets, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, timelines, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -351,6 +351,20 @@ def approx_active_customers_by_month(spark, export_dir):
     return measures.approx_active_customers_by_month(model(spark, export_dir))
 
 
+# ---------------------------------------------------------------- baskets and causes of change
+
+def products_bought_together(spark, export_dir):
+    return baskets.products_bought_together(model(spark, export_dir))
+
+
+def revenue_bridge_by_year(spark, export_dir):
+    return drivers.revenue_bridge_by_year(model(spark, export_dir))
+
+
+def revenue_growth_drivers(spark, export_dir):
+    return drivers.revenue_growth_drivers(model(spark, export_dir))
+
+
 # ---------------------------------------------------------------- timelines
 
 def ticket_backlog_by_month(spark, export_dir):
