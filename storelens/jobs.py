@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, baskets, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, timelines, totals
+from storelens.plans import alerts, baskets, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, stakeholders, timelines, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -284,6 +284,12 @@ def demand_forecast(spark, export_dir):
     return forecast.demand_forecast(model(spark, export_dir))
 
 
+def demand_backtest(spark, export_dir):
+    """Units sold per product in the last three months beside what the months
+    before them let expect."""
+    return forecast.demand_backtest(model(spark, export_dir))
+
+
 def revenue_anomaly_alerts(spark, export_dir):
     """Days and months whose live revenue, cancellations or opened tickets
     lie three or more standard deviations from the previous 28 days or six
@@ -351,6 +357,16 @@ def approx_active_customers_by_month(spark, export_dir):
     return measures.approx_active_customers_by_month(model(spark, export_dir))
 
 
+def publish_stakeholder_reports(spark, export_dir):
+    """Publish the business reports of all stakeholders from one star schema.
+
+    With ``storelens.output.dir`` set, editions are kept in its folder ``reports``
+    and :func:`storelens.plans.stakeholders.published_report` reads the last one."""
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    folder = f"{configured.rstrip('/')}/reports" if configured else fresh_run_dir(spark, "reports")
+    return stakeholders.publish_stakeholder_reports(model(spark, export_dir), folder)
+
+
 # ---------------------------------------------------------------- baskets and causes of change
 
 def products_bought_together(spark, export_dir):

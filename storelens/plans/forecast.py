@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.status import measure_live
+from storelens.functions.status import measure_live, report_kept
 from storelens.plans.model import StarModel
 
 CATEGORY = "category"
@@ -98,3 +98,42 @@ def demand_forecast(m: StarModel, level: str = CATEGORY, horizon: int = 3, histo
         F.col("n").cast("int").alias("history_months"),
         F.col("b").alias("slope_per_month"),
     )
+
+
+def _kept_units(m: StarModel, since: F.Column, before: F.Column) -> DataFrame:
+    """(product_id, month_start, units) of kept lines ordered from ``since`` up to ``before``."""
+    dated = report_kept() & (F.col("order_date") >= since) & (F.col("order_date") < before)
+    orders = m.fact_orders.where(dated).select("order_id", F.trunc("order_date", "month").alias("month_start"))
+    units = m.fact_order_items.join(orders, "order_id").groupBy("product_id", "month_start").agg(F.sum("quantity").alias("units"))
+    return units.join(m.dim_products.select("product_id"), "product_id", "left_semi")
+
+
+def seasonal_forecast(m: StarModel, first_month: F.Column, months: int = 3) -> DataFrame:
+    """(product_id, month_start, forecast_units) of every product for ``months`` months from ``first_month``.
+
+    A product is expected to sell as much as in the twelve months before
+    ``first_month``, spread over the calendar like the sales of all products
+    together, which are steadier than its own. Nothing ordered later is read.
+    """
+    known = _kept_units(m, F.add_months(first_month, -12), first_month)
+    yearly = known.groupBy("product_id").agg(F.sum("units").alias("yearly"))
+    season = known.groupBy(F.month("month_start").alias("month")).agg(F.sum("units").alias("all_units"))
+    total = season.agg(F.sum("all_units").alias("total"))
+    share = season.join(F.broadcast(total)).select("month", (F.col("all_units") / F.col("total")).alias("share"))
+    ahead = F.sequence(first_month, F.add_months(first_month, months - 1), F.expr("interval 1 month"))
+    grid = m.dim_products.select("product_id", F.explode(ahead).alias("month_start")).withColumn("month", F.month("month_start"))
+    expected = F.coalesce(F.col("yearly") * F.col("share"), F.lit(0.0))
+    return grid.join(F.broadcast(share), "month", "left").join(yearly, "product_id", "left").select(
+        "product_id", "month_start", expected.alias("forecast_units")
+    )
+
+
+def demand_backtest(m: StarModel, months: int = 3) -> DataFrame:
+    """The seasonal forecast of the last ``months`` months of the order history, made as if
+    before them, beside the units that each product then sold."""
+    latest = F.lit(m.fact_orders.agg(F.max("order_date")).first()[0]).cast("date")
+    first = F.add_months(F.trunc(latest, "month"), 1 - months)
+    sold = _kept_units(m, first, F.date_add(latest, 1))
+    return seasonal_forecast(m, first, months).join(sold, ["product_id", "month_start"], "left").select(
+        "product_id", "month_start", F.coalesce("units", F.lit(0)).cast("long").alias("units"), "forecast_units"
+    )
