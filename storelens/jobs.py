@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, baskets, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, stakeholders, timelines, totals
+from storelens.plans import alerts, baskets, behaviour, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, stakeholders, timelines, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -381,6 +381,20 @@ def revenue_growth_drivers(spark, export_dir):
     return drivers.revenue_growth_drivers(model(spark, export_dir))
 
 
+# ---------------------------------------------------------------- customer behaviour
+
+def repurchase_after_ticket(spark, export_dir):
+    return behaviour.repurchase_after_ticket(model(spark, export_dir))
+
+
+def coupon_customer_behaviour(spark, export_dir):
+    return behaviour.coupon_customer_behaviour(model(spark, export_dir))
+
+
+def campaign_cac_roas(spark, export_dir):
+    return behaviour.campaign_cac_roas(model(spark, export_dir))
+
+
 # ---------------------------------------------------------------- timelines
 
 def ticket_backlog_by_month(spark, export_dir):
