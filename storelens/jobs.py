@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import alerts, baskets, behaviour, churn, drivers, forecast, grain, incremental, measures, mix, publish, quality, ranks, refresh, reports, stakeholders, timelines, totals
+from storelens.plans import alerts, baskets, behaviour, churn, drivers, forecast, grain, history, incremental, measures, mix, publish, quality, ranks, refresh, reports, stakeholders, timelines, totals
 from storelens.plans import model as star
 from storelens.plans.model import StarModel, model_from_exports
 from storelens.sources.exports import Exports
@@ -397,6 +397,10 @@ def campaign_cac_roas(spark, export_dir):
 
 # ---------------------------------------------------------------- timelines
 
+def customer_history(spark, export_dir):
+    return history.customer_history(model(spark, export_dir))
+
+
 def ticket_backlog_by_month(spark, export_dir):
     return timelines.ticket_backlog_by_month(model(spark, export_dir))
 
