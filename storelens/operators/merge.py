@@ -82,9 +82,10 @@ class KeyedTable:
         columns = [f.name for f in self.schema]
         rows.select(*columns, self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/rows={version}")
         written = {int(number): version for number in self._numbers(f"rows={version}/bucket=*")}
-        old = self._digests({bucket: before[bucket] for bucket in touched if bucket in before})
-        new = self._digests(written)
-        changed = [bucket for bucket in touched if old.get(bucket) != new.get(bucket)]
+        both = [bucket for bucket in touched if bucket in before and bucket in written]
+        old = self._digests({bucket: before[bucket] for bucket in both})
+        new = self._digests({bucket: version for bucket in both})
+        changed = [bucket for bucket in touched if (bucket in before) != (bucket in written) or old.get(bucket) != new.get(bucket)]
         if changed or not before:
             kept = {bucket: number for bucket, number in before.items() if bucket not in changed}
             kept |= {bucket: version for bucket in changed if bucket in written}
@@ -98,7 +99,9 @@ class KeyedTable:
         """Count and hash sum of each bucket's rows, whatever their order."""
         if not snapshot:
             return {}
-        rows = F.xxhash64(F.to_json(F.struct(*[f.name for f in self.schema]))).cast("decimal(38,0)")
+        # A hash passes over nulls, so it also takes in which columns are null.
+        values = [part for f in self.schema for part in (F.col(f.name), F.col(f.name).isNull())]
+        rows = F.xxhash64(*values).cast("decimal(38,0)")
         found = self.read(snapshot).groupBy(self._bucket()).agg(F.count(F.lit(1)), F.sum(rows)).collect()
         return {bucket: (count, total) for bucket, count, total in found}
 

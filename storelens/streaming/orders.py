@@ -32,13 +32,17 @@ def ingest_orders(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the order stream until the landing folder is drained, upserting
     each micro-batch into the order table at ``table_dir`` by order_id under
     the order-fact rule (latest order timestamp, fixed tie order). Late rows
     are never dropped: there is no watermark, the merge decides by the rule.
-    Returns the order fact read back from the table."""
+    Returns the order fact read back from the table.
+
+    A micro-batch takes all files that have landed, unless ``files_per_batch``
+    limits it. Order ids of any batch fall in most buckets of the table, so a
+    merge for each file would rewrite the table as often as there are files."""
 
     table = KeyedTable(spark, table_dir, RAW_ORDERS, "order_id")
 

@@ -11,6 +11,7 @@ from builders import order
 from storelens.operators.merge import SNAPSHOT, KeyedTable
 from storelens.plans.model import dedupe_orders
 from storelens.sources.schemas import RAW_ORDERS
+from storelens.streaming.orders import ingest_orders
 
 FIRST = [
     order(1, "C1", "2024-01-01 10:00:00", total=10),
@@ -99,3 +100,23 @@ def test_removed_and_replaced_rows(orders):
     assert orders.stored() == []
     orders.table.replace(orders.frame(FIRST))
     assert orders.stored() == [(1, "Delivered", 10), (2, "Delivered", 20)]
+
+
+def test_stream_merges_once_however_many_files_have_landed(spark, orders, tmp_path):
+    landing = str(tmp_path / "landing")
+    for batch in (FIRST, SECOND, FIRST):
+        orders.frame(batch).coalesce(1).write.mode("append").parquet(landing)
+    ways = {"whole": None, "by-file": 1}
+    found = {
+        name: sorted(map(tuple, ingest_orders(spark, landing, str(tmp_path / name), str(tmp_path / f"{name}-progress"), files).collect()))
+        for name, files in ways.items()
+    }
+    assert found["whole"] == found["by-file"] and len(found["whole"]) == 3
+    assert [len(list(tmp_path.glob(f"{name}/rows=*"))) for name in ways] == [1, 3]
+
+
+def test_merge_stores_a_value_that_moved_to_another_column(orders):
+    first = dict(zip(RAW_ORDERS.names, order(1, "C1", "2024-01-01 10:00:00", total=10), strict=True))
+    for coupon, payment in (("A", None), (None, "A")):
+        orders.table.replace(orders.frame([tuple((first | {"coupon_code": coupon, "payment_method": payment}).values())]))
+        assert orders.table.read().select("coupon_code", "payment_method").first() == (coupon, payment)
