@@ -25,7 +25,8 @@ the values matches NULL). It follows the dashboard's rules:
   and members without a value there count as zero;
 * rows where every requested measure is NULL are not returned.
 
-Plan shape: one aggregation per fact and grouping. Facts are aggregated
+Plan shape: one aggregation per fact and grouping, which also gives the
+prior-year values of whole months, quarters and years. Facts are aggregated
 below the dimension joins (order lines per order and product, orders per
 customer), so hot keys collapse map-side before any shuffle. The partial
 results are unioned and regrouped once on the caller's attributes instead of
@@ -670,19 +671,18 @@ def _repeat(df: DataFrame, m: StarModel, missing: list[str], where: Mapping[str,
 
 def _base_frames(
     m: StarModel,
-    bases: set[str],
+    current: set[str],
+    prior: set[str],
     by: Sequence[str],
     where: Mapping[str, Sequence],
-    shift: int,
     calendar,
-    suffix: str,
     levels: Sequence[Sequence[str]],
 ) -> list[DataFrame]:
-    views = _Views(m, calendar[1], shift, None if "date" in by else where.get("date"))
+    """Sums of the ``current`` bases and, named ``*_py``, of the ``prior`` ones a year earlier."""
     # Bases of one fact that group and filter on the same attributes share
     # one aggregation (one scan of the fact).
     groups: dict[tuple, list[str]] = {}
-    for b in sorted(bases):
+    for b in sorted(current | prior):
         spec = BASES[b]
         reach = REACH[spec.fact] - spec.overrides
         keys = tuple(a for a in by if a in reach)
@@ -692,15 +692,48 @@ def _base_frames(
     for (fact, keys, filters), names in groups.items():
         keys, filters = list(keys), list(filters)
         need = list(dict.fromkeys([*keys, *filters]))
-        rows = getattr(views, fact)(need, names)
-        rows = _filter(rows, where, filters)
-        agg = rows.groupBy(*keys).agg(*[F.sum(b).alias(f"{b}{suffix}") for b in names])
-        for number, (level, summed) in enumerate(zip(levels, _at_levels(agg, keys, levels))):
-            missing = [a for a in level if a not in keys]
-            frames.append(_repeat(summed, m, missing, where, calendar).withColumn(LEVEL, F.lit(number)))
+
+        def sums(shift: int, bases: list[str], suffix: str) -> DataFrame:
+            views = _Views(m, calendar[1], shift, None if "date" in by else where.get("date"))
+            rows = _filter(getattr(views, fact)(need, bases), where, filters)
+            return rows.groupBy(*keys).agg(*[F.sum(b).alias(f"{b}{suffix}") for b in bases])
+
+        now, earlier = [b for b in names if b in current], [b for b in names if b in prior]
+        dates = {a for a in keys if a in DATE_ATTRS}
+        if now and earlier and dates and dates <= PERIODS.keys() and not set(filters) & set(DATE_ATTRS):
+            aggs = [_with_prior_year(sums(0, names, ""), keys, now, earlier, calendar[1])]
+        else:
+            aggs = [sums(shift, bases, suffix) for shift, bases, suffix in ((0, now, ""), (12, earlier, "_py")) if bases]
+        for agg in aggs:
+            for number, (level, summed) in enumerate(zip(levels, _at_levels(agg, keys, levels))):
+                missing = [a for a in level if a not in keys]
+                frames.append(_repeat(summed, m, missing, where, calendar).withColumn(LEVEL, F.lit(number)))
     return frames
 
 
+#: Periods that a year moves as a whole: the same period a year later.
+PERIODS = {
+    "year": lambda year: year + 1,
+    "quarter_start": lambda start: F.add_months(start, 12),
+    "month_start": lambda start: F.add_months(start, 12),
+}
+
+
+def _with_prior_year(agg: DataFrame, keys: list[str], now: list[str], earlier: list[str], calendar_end) -> DataFrame:
+    """Each row of ``agg`` as it is and, for the prior-year values, under its period a
+    year later, so that the fact is summed once for both. Rows without a date, or
+    moved past the calendar's end, form no prior-year value."""
+    both = agg.withColumn("_moved", F.explode(F.array(F.lit(False), F.lit(True))))
+    moved = F.col("_moved")
+    period = next(k for k in keys if k in PERIODS)
+    last = F.year(F.lit(calendar_end)) if period == "year" else F.lit(calendar_end)
+    return both.where(~moved | (PERIODS[period](F.col(period)) <= last)).select(
+        *[F.when(moved, PERIODS[k](F.col(k))).otherwise(F.col(k)).alias(k) if k in PERIODS else F.col(k) for k in keys],
+        *[F.when(~moved, F.col(b)).alias(b) for b in now],
+        *[F.when(moved, F.col(b)).alias(f"{b}_py") for b in earlier],
+    )
+
+
 def _at_levels(agg: DataFrame, keys: list[str], levels: Sequence[Sequence[str]]) -> list[DataFrame]:
     """``agg``, one row per ``keys``, summed up to those of them that each level has."""
     kept = [[k for k in keys if k in level] for level in levels]
@@ -800,10 +833,8 @@ def measures(
     # fact dates, read once.
     bounds = m.date_bounds.first()
     calendar = (bounds["first_day"], bounds["last_day"])
-    frames = _base_frames(m, current, by, where, 0, calendar, "", levels)
+    frames = _base_frames(m, current, prior if calendar[1] is not None else set(), by, where, calendar, levels)
     value_cols = [*sorted(current), *[f"{b}_py" for b in sorted(prior)]]
-    if prior and calendar[1] is not None:
-        frames += _base_frames(m, prior, by, where, 12, calendar, "_py", levels)
     if REVENUE_3M_AVG in names:
         frames += _revenue_3m(m, where, calendar, levels)
         value_cols.append(REVENUE_3M_AVG)
@@ -812,7 +843,7 @@ def measures(
     for f in frames:
         f = f.select(LEVEL, *[F.col(c) if c in f.columns else F.lit(None).alias(c) for c in [*by, *value_cols]])
         union = f if union is None else union.unionByName(f)
-    # Each frame has one row per group, so max picks the one value.
+    # Each value stands in one row per group, so max picks it.
     base = union.groupBy(LEVEL, *by).agg(*[F.max(c).alias(c) for c in value_cols])
     # One projection (not a withColumn per column, which re-analyses the
     # whole plan each time).

@@ -245,3 +245,20 @@ def test_ranks_within_other_attributes(spark, sample):
     assert as_dict(grain.measures(m, names, by=["product", "year"]), ["year", "product"], names) == {
         (2023, 1): (2, 1, 1), (2023, 2): (1, 5, -4), (2024, 1): (2, 2, 0), (2024, 3): (1, 1, 0),
     }
+
+
+def test_prior_year_of_whole_periods_comes_from_the_same_pass_over_the_lines(spark, monkeypatch):
+    m = model(
+        spark,
+        raw_orders=[order(1, "C1", "2023-02-28 10:00:00"), order(2, "C1", "2024-02-29 10:00:00"), order(3, "C1", "2024-12-31 10:00:00")],
+        raw_order_items=[item(1, 1, total=10), item(2, 1, total=20), item(3, 1, total=40), item(9, 1, total=80)],
+        raw_products=[product(1)],
+    )
+    passes, lines = [], grain._Views.lines
+    monkeypatch.setattr(grain._Views, "lines", lambda self, *args: passes.append(self.shift) or lines(self, *args))
+    cols = ["merch_revenue", "merch_revenue_py"]
+    got = as_dict(grain.measures(m, cols, by=["year"]), ["year"], cols)
+    assert passes == [0]
+    assert got[(2023,)] == (10, None) and got[(2024,)] == (60, 10) and (2025,) not in got
+    by_month = as_dict(grain.measures(m, cols, by=["year", "month_start"]), ["year", "month_start"], cols)
+    assert by_month[(2024, d("2024-02-01"))] == (20, 10) and by_month[(2024, d("2024-12-01"))] == (40, None)
