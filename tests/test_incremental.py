@@ -11,7 +11,7 @@ from builders import order
 from storelens.operators.merge import SNAPSHOT, KeyedTable
 from storelens.plans.model import dedupe_orders
 from storelens.sources.schemas import RAW_ORDERS
-from storelens.streaming.orders import ingest_orders
+from storelens.streaming.orders import ingest_orders, maintain_monthly_revenue
 
 FIRST = [
     order(1, "C1", "2024-01-01 10:00:00", total=10),
@@ -120,3 +120,12 @@ def test_merge_stores_a_value_that_moved_to_another_column(orders):
     for coupon, payment in (("A", None), (None, "A")):
         orders.table.replace(orders.frame([tuple((first | {"coupon_code": coupon, "payment_method": payment}).values())]))
         assert orders.table.read().select("coupon_code", "payment_method").first() == (coupon, payment)
+
+
+def test_monthly_revenue_takes_in_all_landed_files_at_once(spark, orders, tmp_path):
+    landing, out = str(tmp_path / "landing"), tmp_path / "revenue"
+    for batch in (FIRST, SECOND):
+        orders.frame(batch).coalesce(1).write.mode("append").parquet(landing)
+    monthly = maintain_monthly_revenue(spark, landing, str(out), str(tmp_path / "progress"))
+    assert [tuple(row) for row in monthly.collect()] == [("2024-01", 50, 2)]
+    assert len(list(out.glob("orders/rows=*"))) == 1
