Compute what several stakeholder reports share once per edition

Symptom: publish_stakeholder_reports summed live orders per customer five times, joined order lines to orders and products three times and summed orders per channel twice, each time from the stored facts.
Evidence: On 0.10 GB of exports a run read 46.7 million rows and shuffled 674 MB; the join of lines to orders was among its slowest stages and ran once for each merchandise report.
Fix: The aggregates that several reports start from are marked in the reports. An edition stores each one when the first report asks for it, and later reports read it there; a report run on its own works as before.
Effect: at 1 GB of input CPU 1537 -> 1157 s, shuffle 6.79 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 554 -> 504 MB; at 6 GB of input CPU 5936 -> 4019 s, shuffle 45.29 -> 28.20 GB, spill 1.87 -> 0.00 GB, read 23.38 -> 14.98 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 705 -> 872 MB; with hot keys, at 1 GB of input CPU 1368 -> 1134 s, shuffle 6.34 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 726 -> 726 MB.

@@ -18,6 +18,7 @@ from the cleaned tables instead of re-running deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -157,6 +158,11 @@ class StarModel:
         self.exports = exports
         self.spark = exports.spark
 
+    def shared(self, result: Callable[[StarModel], DataFrame]) -> DataFrame:
+        """``result`` of this model, from which several reports start. A model
+        that serves many reports in one run can keep it after the first."""
+        return result(self)
+
     # dimensions ----------------------------------------------------------
     @cached_property
     def customers_clean(self) -> DataFrame:

@@ -8,10 +8,16 @@ dimension's key (customer or product), then joins the much smaller aggregate
 to the dimension. Map-side partial aggregation collapses hot keys (the
 placeholder customer, a best-selling product) before any shuffle, and the
 join that follows has one row per key on both sides.
+
+Aggregates that several reports start from are marked ``shared``: a model that
+serves many reports in one run computes them once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +34,11 @@ WIDE_MONEY = "decimal(38,2)"
 
 # ------------------------------------------------------------- shared pieces
 
+def shared(result: Callable[[StarModel], DataFrame]) -> Callable[[StarModel], DataFrame]:
+    """Let the model decide whether ``result`` is computed anew or kept."""
+    return wraps(result)(lambda m: m.shared(result))
+
+
 def live_orders_per_customer_month(m: StarModel) -> DataFrame:
     """Live (report) revenue and orders per (customer_id, order_month)."""
     return (
@@ -37,6 +48,7 @@ def live_orders_per_customer_month(m: StarModel) -> DataFrame:
     )
 
 
+@shared
 def live_orders_per_customer(m: StarModel) -> DataFrame:
     """Live (report) revenue, orders and order count per customer_id."""
     return (
@@ -218,6 +230,7 @@ def channel_value(m: StarModel) -> DataFrame:
     )
 
 
+@shared
 def _live_orders_per_channel(m: StarModel) -> DataFrame:
     """Live (report) revenue and orders per acquisition channel key of the
     ordering customer (customers found in the dimension only)."""
@@ -283,6 +296,7 @@ def channel_cac_roas(m: StarModel) -> DataFrame:
 
 # ------------------------------------------------------------- merchandising
 
+@shared
 def _kept_product_money(m: StarModel) -> DataFrame:
     return _with_product_money(kept_lines_per_product(m), m.dim_products)
 

@@ -1,7 +1,7 @@
 """The business reports of all stakeholders, published together.
 
-Each run stores a complete edition: the cleaned star schema once, and every
-report read from it. An edition counts only once its last table is written and
+Each run stores a complete edition: the cleaned star schema once, every report
+read from it, and the aggregates that several of these reports start from. An edition counts only once its last table is written and
 entered in the index, so readers move from one whole set of reports to the next
 and never see a mixture. Earlier editions stay until their owner removes them.
 """
@@ -9,12 +9,13 @@ and never see a mixture. Earlier editions stay until their owner removes them.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import reports
-from storelens.plans.model import StarModel
+from storelens.plans.model import StarModel, StoredModel
 from storelens.plans.publish import store_model
 from storelens.sources.sinks import table_path, write_table
 
@@ -29,11 +30,29 @@ STAKEHOLDER_REPORTS = {
 INDEX = "index"
 
 
+class EditionModel(StoredModel):
+    """The stored star schema of one edition. What several reports start from is
+    stored in ``shared_dir`` when the first of them asks for it."""
+
+    def __init__(self, spark: SparkSession, star_dir: str, shared_dir: str):
+        super().__init__(spark, star_dir)
+        self.shared_dir = shared_dir
+        self._kept: dict[str, DataFrame] = {}
+
+    def shared(self, result: Callable[[StarModel], DataFrame]) -> DataFrame:
+        name = result.__name__.strip("_")
+        if name not in self._kept:
+            path = table_path(self.shared_dir, name)
+            result(self).write.parquet(path)
+            self._kept[name] = self.spark.read.parquet(path)
+        return self._kept[name]
+
+
 def publish_stakeholder_reports(m: StarModel, folder: str) -> DataFrame:
     """Publish a new edition of all reports under ``folder``; returns each report's stakeholder, name and stored rows."""
     edition = f"edition-{time.time_ns():020}"
     path = table_path(folder, edition)
-    star = store_model(m, f"{path}/star")
+    star = EditionModel(m.spark, store_model(m, f"{path}/star").star_dir, f"{path}/shared")
     rows = [
         (stakeholder, report.__name__, write_table(report(star), path, report.__name__))
         for stakeholder, wanted in STAKEHOLDER_REPORTS.items()
