@@ -5,7 +5,8 @@ buckets that its batch falls in, so its cost follows the batch and not the
 table. New buckets go beside the old ones; a snapshot then lists the current
 folder of each bucket. Readers see the last snapshot that Spark has marked as
 finished, so a stop at any point leaves the table as it was, and a snapshot
-taken earlier stays readable. An update that changes nothing adds no snapshot.
+taken earlier stays readable. An update that changes nothing adds no snapshot:
+buckets are compared by their digests, which snapshots keep for later updates.
 
 Older buckets stay until their owner removes them. A table takes one writer at
 a time.
@@ -13,8 +14,10 @@ a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +27,23 @@ from storelens.operators.ranking import default_slices
 #: Folder number of each bucket's rows.
 Snapshot = dict[int, int]
 SNAPSHOT = "bucket int, version int, buckets int"
+#: Count and hash sum of a bucket's rows; null until an update has compared them.
+DIGEST = "row_count bigint, hash_sum decimal(38,0)"
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Compute ``batch`` once for all reads inside. Its rows wait on the
+    executors' disks, so a batch need not fit in memory."""
+    level = batch.storageLevel
+    if level.useDisk or level.useMemory:  # whoever stored it also lets it go
+        yield
+        return
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 class KeyedTable:
@@ -34,14 +54,16 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int | None = None):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
         self.buckets = buckets or default_slices(spark)
+        self._known: dict[tuple[int, int], tuple] = {}  # digests by bucket and version
 
     def snapshot(self) -> Snapshot:
         """The current folders; empty before the first update."""
         finished = self._numbers("snapshot=*/_SUCCESS")
         if not finished:
             return {}
-        listed = self.spark.read.schema(SNAPSHOT).parquet(f"{self.path}/snapshot={max(finished)}").collect()
+        listed = self.spark.read.schema(f"{SNAPSHOT}, {DIGEST}").parquet(f"{self.path}/snapshot={max(finished)}").collect()
         self.buckets = listed[0]["buckets"] if listed else self.buckets
+        self._known = {(row["bucket"], row["version"]): (row["row_count"], row["hash_sum"]) for row in listed if row["row_count"] is not None}
         return {row["bucket"]: row["version"] for row in listed}
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
@@ -72,10 +94,14 @@ class KeyedTable:
         """Replace the stored rows of the buckets that ``batch`` falls in by
         ``change(stored, batch)``, which must keep every row in its bucket."""
         current = self.snapshot()
-        touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
-        if touched:
-            stored = self.read({bucket: current[bucket] for bucket in touched if bucket in current})
-            self._store(change(stored, batch), current, touched)
+        if not current:  # no stored rows to choose from
+            self._store(change(self.read(current), batch), current, range(self.buckets))
+            return
+        with computed_once(batch):
+            touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
+            if touched:
+                stored = self.read({bucket: current[bucket] for bucket in touched if bucket in current})
+                self._store(change(stored, batch), current, touched)
 
     def _store(self, rows: DataFrame, before: Snapshot, touched: Iterable[int]) -> None:
         version = max(self._numbers("rows=*"), default=0) + 1
@@ -86,10 +112,11 @@ class KeyedTable:
         old = self._digests({bucket: before[bucket] for bucket in both})
         new = self._digests({bucket: version for bucket in both})
         changed = [bucket for bucket in touched if (bucket in before) != (bucket in written) or old.get(bucket) != new.get(bucket)]
-        if changed or not before:
+        if changed:
             kept = {bucket: number for bucket, number in before.items() if bucket not in changed}
             kept |= {bucket: version for bucket in changed if bucket in written}
-            snapshot = self.spark.createDataFrame([(*folder, self.buckets) for folder in kept.items()], SNAPSHOT)
+            listed = [(*folder, self.buckets, *self._known.get(folder, (None, None))) for folder in kept.items()]
+            snapshot = self.spark.createDataFrame(listed, f"{SNAPSHOT}, {DIGEST}")
             snapshot.coalesce(1).write.parquet(f"{self.path}/snapshot={version}")
 
     def _bucket(self) -> Column:
@@ -97,13 +124,14 @@ class KeyedTable:
 
     def _digests(self, snapshot: Snapshot) -> dict[int, tuple]:
         """Count and hash sum of each bucket's rows, whatever their order."""
-        if not snapshot:
-            return {}
-        # A hash passes over nulls, so it also takes in which columns are null.
-        values = [part for f in self.schema for part in (F.col(f.name), F.col(f.name).isNull())]
-        rows = F.xxhash64(*values).cast("decimal(38,0)")
-        found = self.read(snapshot).groupBy(self._bucket()).agg(F.count(F.lit(1)), F.sum(rows)).collect()
-        return {bucket: (count, total) for bucket, count, total in found}
+        unknown = {bucket: version for bucket, version in snapshot.items() if (bucket, version) not in self._known}
+        if unknown:
+            # A hash passes over nulls, so it also takes in which columns are null.
+            values = [part for f in self.schema for part in (F.col(f.name), F.col(f.name).isNull())]
+            rows = F.xxhash64(*values).cast("decimal(38,0)")
+            found = self.read(unknown).groupBy(self._bucket()).agg(F.count(F.lit(1)), F.sum(rows)).collect()
+            self._known |= {(bucket, unknown[bucket]): (count, total) for bucket, count, total in found}
+        return {bucket: self._known[bucket, version] for bucket, version in snapshot.items()}
 
     def _numbers(self, pattern: str) -> list[int]:
         """The numbers behind the last ``=`` of the folders that match ``pattern``."""

@@ -60,6 +60,36 @@ def test_repeated_batch_leaves_the_table_as_it_was(orders):
     assert orders.table.snapshot() == snapshot
 
 
+def test_merge_reads_its_batch_and_the_stored_rows_once(spark, orders):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    for done, batch in enumerate((FIRST, SECOND, FIRST), 1):
+        asked, read = [], KeyedTable.read
+        orders.table.read = lambda snapshot, asked=asked: asked.extend(snapshot.items()) or read(orders.table, snapshot)
+        orders.table.merge(orders.frame(batch).mapInArrow(counted, RAW_ORDERS), dedupe_orders)
+        del orders.table.read
+        assert computed.value == sum(map(len, (FIRST, SECOND, FIRST)[:done]))
+    assert asked and len(asked) == len(set(asked))
+    assert orders.stored() == AFTER_BOTH
+
+
+def test_snapshot_without_digests_stays_usable(orders):
+    orders.merge([])
+    assert orders.table.snapshot() == {}
+    orders.merge(FIRST)
+    orders.merge(SECOND)
+    current = orders.table.snapshot()
+    plain = orders.table.spark.createDataFrame([(*folder, 8) for folder in current.items()], SNAPSHOT)
+    plain.coalesce(1).write.parquet(f"{orders.table.path}/snapshot=9")
+    orders.merge(SECOND)
+    assert orders.table.snapshot() == current and orders.stored() == AFTER_BOTH
+
+
 def test_stop_inside_a_merge_loses_no_order(orders):
     orders.merge(FIRST)
     before = orders.stored()
