@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.operators.merge import KeyedTable, Snapshot
+from storelens.operators.merge import KeyedTable, Snapshot, computed_once
 from storelens.plans.incremental import customers_view, orders_view, split_by_time
 from storelens.plans.model import (
     ORDER_ITEM_COLUMNS,
@@ -56,16 +56,19 @@ class PublishedStar:
             "orphan_tickets": (self.orphan_tickets, lambda rows: rows),
             "dim_date": (self.dates, lambda rows: rows),
         }
+        self.row_counts: dict[str, int] = {}  # of the other tables, counted when they were published
 
     def _keyed(self, name: str, schema: StructType, key: str, buckets: int | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, buckets)
 
     def publish(self, exports: Exports) -> None:
         """Build every table from ``exports``."""
-        source = StarModel(exports)
+        source, written = StarModel(exports), StoredModel(self.spark, self.folder)
         for name in STAR_TABLES:
             if name not in self.changing:
-                write_table(getattr(source, name), self.folder, name)
+                # Invalid products are copied from the product table, which is stored by then.
+                rows = getattr(written if name == "quarantine_products" else source, name)
+                self.row_counts[name] = write_table(rows, self.folder, name)
         self.orders.replace(dedupe_orders(exports.orders))
         self.customers.replace(dedupe_customers(standardise_customers(exports.customers)))
         stored = self.model()
@@ -79,9 +82,10 @@ class PublishedStar:
         if customers is not None:
             self.customers.merge(standardise_customers(customers), dedupe_customers)
         if orders is not None:
-            self.orders.merge(orders, dedupe_orders)
-            self.orphan_items.remove(orders)
-            self.orphan_tickets.remove(orders)
+            with computed_once(orders):
+                self.orders.merge(orders, dedupe_orders)
+                self.orphan_items.remove(orders)
+                self.orphan_tickets.remove(orders)
             self.dates.replace(self.model().dim_date)
 
     def model(self) -> StoredModel:
@@ -103,7 +107,8 @@ class PublishedStar:
 
     def changes(self, before: dict[str, Snapshot]) -> DataFrame:
         """Per table, its rows in the state ``before`` and now, and how many whole
-        rows were added and removed. Only buckets that were rewritten are compared."""
+        rows were added and removed. Only buckets that were rewritten are compared,
+        and the rows now follow from those before and the difference."""
         rows, now = [], self.state()
         for name in STAR_TABLES:
             old, new = before.get(name), now.get(name)
@@ -112,7 +117,8 @@ class PublishedStar:
                 left = self.table(name, {b: v for b, v in old.items() if new.get(b) != v})
                 right = self.table(name, {b: v for b, v in new.items() if old.get(b) != v})
                 added, removed = _difference(left, right)
-            rows.append((name, self.table(name, old).count(), self.table(name, new).count(), added, removed))
+            count = self.row_counts[name] if name in self.row_counts else self.table(name, old).count()
+            rows.append((name, count, count + added - removed, added, removed))
         return self.spark.createDataFrame(
             rows, "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint"
         )

@@ -48,10 +48,20 @@ def test_lines_and_tickets_leave_the_orphans_and_repeats_change_nothing(spark, t
     star.publish(Exports.from_frames(spark, frames))
     before = star.state()
     later = [order(2, "B", "2025-03-01 10:00:00"), order(1, "A", "2024-01-05 11:00:00", status="Returned")]
-    new = {"raw_orders": spark.createDataFrame(later, EXPORTS["raw_orders"]),
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    new = {"raw_orders": spark.createDataFrame(later, EXPORTS["raw_orders"]).mapInArrow(counted, EXPORTS["raw_orders"]),
            "raw_customers": spark.createDataFrame([customer("B"), customer("A", segment="VIP", signup="2023-01-01")], EXPORTS["raw_customers"])}
     star.refresh(new["raw_orders"], new["raw_customers"])
+    assert computed.value == len(later)  # once for the orders and both orphan tables
     changes = {r.table_name: tuple(r)[1:] for r in star.changes(before).collect()}
+    assert not compare_rows(rows(PublishedStar(spark, str(tmp_path)).changes(before)), rows(star.changes(before)))
+    assert all(r.rows_after == star.table(r.table_name).count() for r in star.changes(before).collect())
     assert changes["fact_orders"] == (1, 2, 2, 1) and changes["dim_customers"] == (1, 2, 2, 1)
     assert changes["orphan_order_items"] == (4, 2, 0, 2) and changes["orphan_tickets"] == (2, 1, 0, 1)
     assert changes["dim_date"] == (366, 731, 365, 0) and changes["quarantine_order_items"] == (1, 1, 0, 0)
